@@ -1,0 +1,58 @@
+"""Append-only tables written idempotently from micro-batches.
+
+Each micro-batch of each writer overwrites its own folder
+``<table>/writer=<name>/batch_id=<id>``.  Replaying a batch after a failure
+(the same batch id, possibly between the write and the checkpoint commit)
+therefore replaces what the first attempt wrote instead of adding to it.
+Look-ups against the table exclude the batch's own folder, so a replay
+sees the table as it was before the batch and recomputes the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BOOKKEEPING = ("writer", "batch_id")
+
+
+class BatchTable:
+    """A table made of per-(writer, batch) folders under ``root/name``."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
+        self.spark = spark
+        self.name = name
+        self.path = f"{root.rstrip('/')}/{name}"
+        self.schema = schema
+        self._stored = T.StructType(list(schema.fields) + [
+            T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
+        # An empty, typed seed folder makes the table readable before any batch.
+        self._write(spark.createDataFrame([], schema), "init", -1, mode="ignore")
+
+    def _folder(self, writer: str, batch_id: int) -> str:
+        return f"{self.path}/writer={writer}/batch_id={batch_id}"
+
+    def _write(self, df: DataFrame, writer: str, batch_id: int, mode: str = "overwrite") -> None:
+        df.select(*self.schema.fieldNames()).write.mode(mode).parquet(self._folder(writer, batch_id))
+
+    def write(self, df: DataFrame, writer: str, batch_id: int) -> None:
+        """Replace the rows of (``writer``, ``batch_id``) with ``df``."""
+        self._write(df, writer, batch_id)
+
+    def read(self, exclude: tuple[str, int] | None = None, bookkeeping: bool = False) -> DataFrame:
+        """The table's rows, optionally without one batch's folder."""
+        df = self.spark.read.schema(self._stored).parquet(self.path)
+        if exclude is not None:
+            writer, batch_id = exclude
+            df = df.filter(~((F.col("writer") == writer) & (F.col("batch_id") == batch_id)))
+        return df if bookkeeping else df.drop(*BOOKKEEPING)
+
+    def latest(self, keys: list[str]) -> DataFrame:
+        """For each key, the row written by the latest batch (for tables that re-write rows)."""
+        rows = self.read(bookkeeping=True).filter(F.col("batch_id") >= 0)
+        values = [c for c in self.schema.fieldNames() if c not in keys]
+        picked = rows.groupBy(*keys).agg(
+            F.max(F.struct("batch_id", *[F.col(c) for c in values])).alias("_l"))
+        return picked.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values]).select(
+            *self.schema.fieldNames())
