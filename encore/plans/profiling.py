@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.first_row import first_by
-from ..operators.ranking import global_row_number, top_k
+from ..operators.ranking import first_n, global_row_number, top_k
 
 
 def key_cardinality(df: DataFrame, table: str) -> DataFrame:
@@ -206,7 +206,7 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     Every row gets a seeded uniform number; the ``n`` smallest are kept by a
     distributed top-n.  The same seed and input give the same rows.
     """
-    return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    return first_n(df.withColumn("_u", F.rand(seed)), n, ["_u"]).drop("_u")
 
 
 def users_without(left: DataFrame, right: DataFrame, key: str = "userId") -> DataFrame:
@@ -218,4 +218,4 @@ def latest_rows(df: DataFrame, n: int, order: Sequence[str] = ("ts", "sessionId"
     """The ``n`` most recent rows, ties broken by the remaining order columns."""
     rows = df.filter(F.col(order[0]).isNotNull())
     rest = [c for c in df.columns if c not in order]
-    return rows.orderBy(*[F.col(c).desc() for c in order], *[F.col(c).asc() for c in rest]).limit(n)
+    return first_n(rows, n, [*[F.col(c).desc() for c in order], *[F.col(c).asc() for c in rest]])

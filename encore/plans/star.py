@@ -25,6 +25,7 @@ from ..functions.keys import with_keys
 from ..functions.time import calendar_parts, epoch_second, event_time, floor_div, MS_PER_DAY
 from ..operators.filters import identified_events, timed_listens, with_time
 from ..operators.first_row import first_by, nulls_last
+from ..operators.frequency import most_frequent
 from ..operators.neighbours import DEFAULT_ROWS_PER_BUCKET, with_neighbours
 from ..operators.versioning import new_rows, open_version
 
@@ -222,25 +223,27 @@ def session_rollup(facts: DataFrame, page_views: DataFrame, with_place: bool = T
     start and end are the first and last listen time, duration the seconds of
     music (not end minus start), level and place the most frequent values,
     ties going to the smallest (nulls ignored).
+
+    The joined listens are first reduced to one row per (session, level,
+    place) with partial sums; every measure is then derived from that much
+    smaller frame, whose shuffle Spark reuses for all three derivations.
     """
+    keys = ["userId", "sessionId"]
     members = bridge_members(page_views)
     joined = facts.drop("userId").join(members, on=["sessionId", "itemInSession"], how="inner")
-    aggs = [
-        F.min("ts").alias("session_start_ts"),
-        F.max("ts").alias("session_end_ts"),
-        exact_sum("duration").alias("session_duration"),
-        F.count(F.lit(1)).alias("listens"),
-        F.mode("level", True).alias("level"),
-    ]
-    if with_place:
-        all_null = F.lit(True)
-        for p in LOCATION_PARTS:
-            all_null = all_null & F.col(p).isNull()
-        place = F.when(all_null, F.lit(None)).otherwise(F.struct(*LOCATION_PARTS))
-        aggs.append(F.mode(place, True).alias("_place"))
-    out = joined.groupBy("userId", "sessionId").agg(*aggs)
-    cols = ["userId", "sessionId", "session_start_ts", "session_end_ts", "session_duration",
-            "listens", "level"]
+    grain = [*keys, "level", *(LOCATION_PARTS if with_place else ())]
+    pre = joined.groupBy(*grain).agg(
+        F.min("ts").alias("_start"), F.max("ts").alias("_end"),
+        F.sum(F.col("duration").cast("decimal(38,12)")).alias("_dur"),
+        F.count(F.lit(1)).alias("_n"))
+    totals = pre.groupBy(*keys).agg(
+        F.min("_start").alias("session_start_ts"), F.max("_end").alias("session_end_ts"),
+        F.sum("_dur").cast("double").alias("session_duration"),
+        F.sum("_n").alias("listens"))
+    out = totals.join(most_frequent(pre, keys, ["level"], weight="_n"), on=keys, how="left")
+    cols = [*keys, "session_start_ts", "session_end_ts", "session_duration", "listens", "level"]
     if with_place:
-        cols += [F.col(f"_place.{p}").alias(p) for p in LOCATION_PARTS]
+        place = most_frequent(pre, keys, list(LOCATION_PARTS), weight="_n")
+        out = out.join(place, on=keys, how="left")
+        cols += list(LOCATION_PARTS)
     return out.select(*cols)
