@@ -162,12 +162,11 @@ WHERE NOT EXISTS (SELECT 1 FROM session_fact_store s
 
 #: Fact listens: one per (sessionId, itemInSession), smallest ts, then userId.
 FACT_LISTENS = """
-SELECT * EXCLUDE (rn) FROM (
+SELECT sessionId, itemInSession, ts, userId, artist, song, duration, level, city, zip, state, lon, lat
+FROM (
   SELECT *, row_number() OVER (PARTITION BY sessionId, itemInSession ORDER BY ts, userId NULLS FIRST,
-      artist NULLS FIRST, song NULLS FIRST, duration NULLS FIRST, auth NULLS FIRST,
-      level NULLS FIRST, city NULLS FIRST, zip NULLS FIRST, state NULLS FIRST,
-      userAgent NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST, lastName NULLS FIRST,
-      firstName NULLS FIRST, gender NULLS FIRST, registration NULLS FIRST) AS rn
+      artist NULLS FIRST, song NULLS FIRST, duration NULLS FIRST, level NULLS FIRST,
+      city NULLS FIRST, zip NULLS FIRST, state NULLS FIRST, lon NULLS FIRST, lat NULLS FIRST) AS rn
   FROM listen_events WHERE ts IS NOT NULL AND duration IS NOT NULL)
 WHERE rn = 1
 """

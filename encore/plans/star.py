@@ -125,16 +125,20 @@ def event_session_bridge(page_views: DataFrame, existing: DataFrame | None = Non
     return with_keys(pairs, ["SessionSK", "EventSK"], key_method).select(*keys, "SessionSK", "EventSK")
 
 
+#: Columns a fact listen carries: key, order, measures, and the parts of its keys.
+FACT_COLUMNS = ("sessionId", "itemInSession", "ts", "userId", "artist", "song", "duration", "level",
+                "city", "zip", "state", "lon", "lat")
+
+
 def fact_listens(listens: DataFrame) -> DataFrame:
     """The listens a fact holds: timed, with a time, one per (sessionId, itemInSession).
 
     Among rows sharing the pair the smallest ``ts`` wins, then the smallest
-    ``userId``, then the remaining columns; exact repeats count once.
+    ``userId``, then the remaining fact columns; exact repeats count once.
+    Only :data:`FACT_COLUMNS` are read, so the scan prunes everything else.
     """
-    rows = timed_listens(with_time(listens))
-    others = [c for c in rows.columns if c not in ("sessionId", "itemInSession", "ts", "userId")]
-    return first_by(rows, ["sessionId", "itemInSession"], ["ts", "userId"],
-                    ["ts", "userId", *others])
+    rows = timed_listens(with_time(listens)).select(*FACT_COLUMNS)
+    return first_by(rows, ["sessionId", "itemInSession"], ["ts", "userId"], list(FACT_COLUMNS[2:]))
 
 
 def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

@@ -78,7 +78,9 @@ def placeholder_load(table: BatchTable, writer: str, stored: DataFrame | None =
     return load
 
 
-LISTEN_HISTORY = model.LISTEN_EVENTS
+#: The listen history keeps the columns of a fact listen.
+LISTEN_HISTORY = model.schema(*[(f.name, f.dataType) for f in model.LISTEN_EVENTS.fields
+                                if f.name in star.FACT_COLUMNS])
 
 
 def event_fact_load(history: BatchTable, facts: BatchTable, writer: str) -> BatchLoad:

@@ -14,6 +14,8 @@ backfill or a test runs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,20 @@ from . import loaders as L
 from .tables import BatchTable
 
 
+def together(loads: list[L.BatchLoad]) -> L.BatchLoad:
+    """Run several loads of one (cached) batch as concurrent Spark jobs.
+
+    The loads write different tables and read only their own, so they are
+    independent; running them at once keeps the cluster busy while a small
+    table's job waits on its output commit.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+            for future in [pool.submit(one, batch, batch_id) for one in loads]:
+                future.result()
+    return load
+
+
 class StarTables:
     """The ten star tables plus the listen history, under one warehouse root."""
 
@@ -31,7 +47,7 @@ class StarTables:
         self.root = root
         self.tables = {spec.name: BatchTable(spark, root, spec.name, spec.schema)
                        for spec in model.STAR_TABLES}
-        self.history = BatchTable(spark, root, "ListenHistory", model.LISTEN_EVENTS)
+        self.history = BatchTable(spark, root, "ListenHistory", L.LISTEN_HISTORY)
 
     def __getitem__(self, name: str) -> BatchTable:
         return self.tables[name]
@@ -44,11 +60,7 @@ def page_view_load(t: StarTables, writer: str = "page_views") -> L.BatchLoad:
              L.dimension_load(star.event_dim, t["EventDim"], writer),
              L.dimension_load(star.session_dim, t["SessionDim"], writer),
              L.dimension_load(star.event_session_bridge, t["EventSessionBridge"], writer)]
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        for one in loads:
-            one(batch, batch_id)
-    return load
+    return together(loads)
 
 
 def listen_load(t: StarTables, writer: str = "listens",
@@ -57,11 +69,7 @@ def listen_load(t: StarTables, writer: str = "listens",
              L.dimension_load(star.user_dim, t["UserDim"], writer),
              L.event_fact_load(t.history, t["EventFact"], writer),
              L.placeholder_load(t["SessionFact"], writer, stored_sessions)]
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        for one in loads:
-            one(batch, batch_id)
-    return load
+    return together(loads)
 
 
 def run_star_pipeline(page_views: DataFrame, listens: DataFrame, warehouse: str,
@@ -161,7 +169,7 @@ def stream_bridge(spark: SparkSession, source: str, work: str, on_written=None)
 def stream_event_fact(spark: SparkSession, source: str, work: str) -> DataFrame:
     """EventFact from listen files, windows spanning each user's whole history;
     returns the latest row per listen."""
-    t_hist = BatchTable(spark, f"{work}/warehouse", "ListenHistory", model.LISTEN_EVENTS)
+    t_hist = BatchTable(spark, f"{work}/warehouse", "ListenHistory", L.LISTEN_HISTORY)
     t_fact = BatchTable(spark, f"{work}/warehouse", "EventFact", model.EVENT_FACT)
     query = L.run_batches(L.file_stream(spark, source, model.LISTEN_EVENTS),
                           L.event_fact_load(t_hist, t_fact, "event_fact"),
