@@ -141,7 +141,8 @@ def fact_listens(listens: DataFrame) -> DataFrame:
     return first_by(rows, ["sessionId", "itemInSession"], ["ts", "userId"], list(FACT_COLUMNS[2:]))
 
 
-def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                   keep_neighbours: bool = False) -> DataFrame:
     """Behaviour flags over each user's whole listening history.
 
     Per user, in (ts, sessionId, itemInSession) order:
@@ -152,10 +153,11 @@ def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_B
     ``next_listen_event_time_gap`` next whole second minus this one, null last;
     ``is_song_skipped`` 1 below 30 seconds.
     """
-    rows = with_neighbours(listens, ["userId"], list(LISTEN_ORDER), ["ts", "lat", "lon", "artist"],
+    rows = with_neighbours(listens, ["userId"], list(LISTEN_ORDER),
+                           [*LISTEN_ORDER, "lat", "lon", "artist"],
                            rows_per_bucket=rows_per_bucket, prev_name="_pv", next_name="_nx")
     same_place = (F.col("_pv.lat") == F.col("lat")) | (F.col("_pv.lon") == F.col("lon"))
-    return rows.withColumns({
+    rows = rows.withColumns({
         "is_moving": F.when(F.coalesce(same_place, F.lit(False)), F.lit(0)).otherwise(F.lit(1)),
         "consecutive_no_song": F.when(F.coalesce(F.col("_pv.artist") == F.col("artist"), F.lit(False)),
                                       F.lit(1)).otherwise(F.lit(0)),
@@ -163,7 +165,14 @@ def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_B
         "is_last_listen_event": F.when(F.col("_nx").isNull(), F.lit(1)).otherwise(F.lit(0)),
         "next_listen_event_time_gap": (epoch_second("_nx.ts") - epoch_second("ts")).cast("int"),
         "is_song_skipped": is_song_skipped(),
-    }).drop("_pv", "_nx")
+    })
+    if keep_neighbours:
+        # Order keys of the neighbours, for callers that rewrite only a range.
+        return rows.withColumns({
+            "_prev_key": F.col("_pv").dropFields("lat", "lon", "artist"),
+            "_next_key": F.col("_nx").dropFields("lat", "lon", "artist"),
+        }).drop("_pv", "_nx")
+    return rows.drop("_pv", "_nx")
 
 
 FACT_KEYS = ("EventSK", "DateTimeSK", "DateSK", "LocationSK", "SongSK")
@@ -172,7 +181,11 @@ FACT_KEYS = ("EventSK", "DateTimeSK", "DateSK", "LocationSK", "SongSK")
 def event_fact(listens: DataFrame, key_method: str = "open",
                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The listen fact: one open row per timed listen with keys and flags."""
-    rows = sequence_flags(fact_listens(listens), rows_per_bucket)
+    return fact_rows(sequence_flags(fact_listens(listens), rows_per_bucket), key_method)
+
+
+def fact_rows(rows: DataFrame, key_method: str = "open") -> DataFrame:
+    """Fact columns (keys, version) of fact listens that carry their sequence flags."""
     rows = rows.withColumns(calendar_parts("ts"))
     rows = with_keys(rows, list(FACT_KEYS), key_method)
     rows = open_version(rows.withColumn("timestamp", F.col("ts")), "ts")

@@ -88,22 +88,36 @@ def event_fact_load(history: BatchTable, facts: BatchTable, writer: str) -> Batc
 
     Windows must span a user's whole history, not one micro-batch, and a new
     or late listen changes its neighbours' flags.  Each batch appends its
-    timed listens to a history table, then recomputes the fact rows of the
-    users it touches (including users whose listen keys it contests) and
-    appends them; the latest row per listen is the current fact.
+    timed listens to a history table and recomputes the sequences of the
+    users whose listens it adds or takes over (a key's winning row can move
+    to another user).  Only rows whose flags can have changed are written:
+    those from the predecessor of a user's first changed listen to the
+    successor of the last one.  The latest row per listen is the fact.
     """
     keys = ["sessionId", "itemInSession"]
+    order = ["ts", "sessionId", "itemInSession"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
         fresh = star.fact_listens(batch).select(*LISTEN_HISTORY.fieldNames())
         history.write(fresh, writer, batch_id)
         everything = history.read()
+        # Every stored row of a key the batch brings: its new winner and any
+        # row that was the winner before belong to these, so the users and
+        # order spans they cover contain every changed position.
         contested = everything.join(fresh.select(*keys).distinct(), on=keys, how="left_semi")
-        users = contested.select("userId").distinct()
+        span = contested.groupBy("userId").agg(F.min(F.struct(*order)).alias("_lo"),
+                                               F.max(F.struct(*order)).alias("_hi"))
+        users = span.select("userId")
         user_keys = everything.join(users, on="userId", how="left_semi").select(*keys).distinct()
         candidates = everything.join(user_keys, on=keys, how="left_semi")
         winners = star.fact_listens(candidates).join(users, on="userId", how="left_semi")
-        facts.write(star.event_fact(winners), writer, batch_id)
+        flagged = star.sequence_flags(winners, keep_neighbours=True).join(span, on="userId")
+        me = F.struct(*order)
+        changed = (((me >= F.col("_lo")) & (me <= F.col("_hi")))
+                   | ((me < F.col("_lo")) & (F.col("_next_key") >= F.col("_lo")))
+                   | ((me > F.col("_hi")) & (F.col("_prev_key") <= F.col("_hi"))))
+        rewrite = flagged.filter(changed).drop("_lo", "_hi", "_prev_key", "_next_key")
+        facts.write(star.fact_rows(rewrite), writer, batch_id)
     return load
 
 
