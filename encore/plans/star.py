@@ -25,7 +25,7 @@ from ..functions.keys import with_keys
 from ..functions.time import calendar_parts, epoch_second, event_time, floor_div, MS_PER_DAY
 from ..operators.filters import identified_events, timed_listens, with_time
 from ..operators.first_row import first_by, nulls_last
-from ..operators.frequency import most_frequent
+from ..operators.frequency import most_frequent_entry
 from ..operators.neighbours import DEFAULT_ROWS_PER_BUCKET, with_neighbours
 from ..operators.versioning import new_rows, open_version
 
@@ -242,25 +242,26 @@ def session_rollup(facts: DataFrame, page_views: DataFrame, with_place: bool = T
     ties going to the smallest (nulls ignored).
 
     The joined listens are first reduced to one row per (session, level,
-    place) with partial sums; every measure is then derived from that much
-    smaller frame, whose shuffle Spark reuses for all three derivations.
+    place) with partial sums, then to one row per session carrying those
+    few entries; the modes are picked from the entries inside the row, so
+    the rollup needs two shuffles after the join.
     """
     keys = ["userId", "sessionId"]
+    place_parts = list(LOCATION_PARTS) if with_place else []
     members = bridge_members(page_views)
     joined = facts.drop("userId").join(members, on=["sessionId", "itemInSession"], how="inner")
-    grain = [*keys, "level", *(LOCATION_PARTS if with_place else ())]
-    pre = joined.groupBy(*grain).agg(
+    pre = joined.groupBy(*keys, "level", *place_parts).agg(
         F.min("ts").alias("_start"), F.max("ts").alias("_end"),
         F.sum(F.col("duration").cast("decimal(38,12)")).alias("_dur"),
         F.count(F.lit(1)).alias("_n"))
-    totals = pre.groupBy(*keys).agg(
+    per = pre.groupBy(*keys).agg(
         F.min("_start").alias("session_start_ts"), F.max("_end").alias("session_end_ts"),
         F.sum("_dur").cast("double").alias("session_duration"),
-        F.sum("_n").alias("listens"))
-    out = totals.join(most_frequent(pre, keys, ["level"], weight="_n"), on=keys, how="left")
-    cols = [*keys, "session_start_ts", "session_end_ts", "session_duration", "listens", "level"]
+        F.sum("_n").alias("listens"),
+        F.collect_list(F.struct("level", *place_parts, "_n")).alias("_e"))
+    cols = [*keys, "session_start_ts", "session_end_ts", "session_duration", "listens",
+            most_frequent_entry("_e", ["level"])["level"].alias("level")]
     if with_place:
-        place = most_frequent(pre, keys, list(LOCATION_PARTS), weight="_n")
-        out = out.join(place, on=keys, how="left")
-        cols += list(LOCATION_PARTS)
-    return out.select(*cols)
+        place = most_frequent_entry("_e", place_parts)
+        cols += [place[p].alias(p) for p in place_parts]
+    return per.select(*cols)
