@@ -91,16 +91,16 @@ def classify_against_stored(incoming: DataFrame, stored: DataFrame, keys: Sequen
               .drop("_stored_max", "_same")
 
 
-def refresh_versions(history: DataFrame, current: DataFrame, keys: Sequence[str],
-                     measures: Sequence[str], as_of: int) -> DataFrame:
-    """SCD2 refresh of ``history`` with freshly computed ``current`` rows.
+def refresh_changes(history: DataFrame, current: DataFrame, keys: Sequence[str],
+                    measures: Sequence[str], as_of: int) -> DataFrame:
+    """The rows an SCD2 refresh changes: closed copies of superseded versions
+    and the new open versions.
 
     Per key, ``current`` is compared null-safely on ``measures`` with the open
     version that started last.  Equal: nothing changes.  Different, or the key
     has no open version: every open version of the key closes at ``as_of`` and
-    a new version opens at ``as_of``.  Keys absent from ``current`` keep their
-    rows.  The result is the whole history, so repeating a refresh with the
-    same input changes nothing.
+    a new version opens at ``as_of``.  An append-only store appends exactly
+    these rows; readers take the latest row per (key, ``record_valid_from``).
     """
     keys, measures = list(keys), list(measures)
     latest_open = (history.filter(F.col("is_record_valid") == 1)
@@ -112,17 +112,29 @@ def refresh_versions(history: DataFrame, current: DataFrame, keys: Sequence[str]
     changed = (current.join(latest_open, on=keys, how="left")
                       .filter(F.col("_open").isNull() | ~equal)
                       .drop("_open"))
-    changed_keys = changed.select(*keys).withColumn("_changed", F.lit(True))
     cols = history.columns
-    touched = history.join(changed_keys, on=keys, how="left")
-    closes = (F.col("_changed") & (F.col("is_record_valid") == 1))
-    kept = touched.select(*[
-        (F.when(closes, F.lit(as_of).cast("long")).otherwise(F.col(c)).alias(c)
-         if c == "record_valid_to" else
-         F.when(closes, F.lit(0)).otherwise(F.col(c)).alias(c)
-         if c == "is_record_valid" else F.col(c)) for c in cols])
+    closed = close_version(
+        history.filter(F.col("is_record_valid") == 1).join(changed.select(*keys), on=keys,
+                                                           how="left_semi"), as_of).select(*cols)
     opened = open_version(changed, as_of).select(*cols)
-    return combine_versions(kept, opened)
+    return combine_versions(closed, opened)
+
+
+def refresh_versions(history: DataFrame, current: DataFrame, keys: Sequence[str],
+                     measures: Sequence[str], as_of: int) -> DataFrame:
+    """The whole history after an SCD2 refresh (see :func:`refresh_changes`).
+
+    Keys absent from ``current`` keep their rows, and repeating a refresh
+    with the same input changes nothing.
+    """
+    keys = list(keys)
+    changes = refresh_changes(history, current, keys, measures, as_of)
+    closed_keys = changes.filter(F.col("is_record_valid") == 0).select(
+        *keys, "record_valid_from").distinct().withColumn("_closed", F.lit(True))
+    kept = (history.join(closed_keys, on=[*keys, "record_valid_from"], how="left")
+                   .filter(F.col("_closed").isNull() | (F.col("is_record_valid") != 1))
+                   .drop("_closed"))
+    return combine_versions(kept.select(*history.columns), changes)
 
 
 def version_by_time(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],

@@ -231,25 +231,28 @@ def exact_sum(col: str) -> F.Column:
     return F.sum(F.col(col).cast("decimal(38,12)")).cast("double")
 
 
-def session_rollup(facts: DataFrame, page_views: DataFrame, with_place: bool = True) -> DataFrame:
-    """Roll listens up to the sessions the page-view bridge assigns them to.
+def attach_sessions(facts: DataFrame, members: DataFrame, on: list[str]) -> DataFrame:
+    """Give each fact listen the session(s) the bridge assigns it to.
 
-    ``facts`` are fact listens (one per (sessionId, itemInSession)).  A listen
-    belongs to every known user whose page view has the same sessionId and
-    itemInSession; listens without one are left out.  Measures per session:
-    start and end are the first and last listen time, duration the seconds of
-    music (not end minus start), level and place the most frequent values,
-    ties going to the smallest (nulls ignored).
+    ``members`` maps the event key (``on``) to ``userId`` and ``sessionId``;
+    listens without a bridge row drop out.  The listen's own ``userId`` is
+    replaced by the bridge's.
+    """
+    return facts.drop("userId", *[c for c in ("sessionId",) if c not in on]).join(
+        members, on=on, how="inner")
 
-    The joined listens are first reduced to one row per (session, level,
-    place) with partial sums, then to one row per session carrying those
-    few entries; the modes are picked from the entries inside the row, so
-    the rollup needs two shuffles after the join.
+
+def roll_up_sessions(joined: DataFrame, with_place: bool = True) -> DataFrame:
+    """Session measures of bridged listens (columns ``ts``, ``duration``, ``level``
+    and, with ``with_place``, the place parts).
+
+    The listens are first reduced to one row per (session, level, place)
+    with partial sums, then to one row per session carrying those few
+    entries; the modes are picked from the entries inside the row, so the
+    rollup needs two shuffles.
     """
     keys = ["userId", "sessionId"]
     place_parts = list(LOCATION_PARTS) if with_place else []
-    members = bridge_members(page_views)
-    joined = facts.drop("userId").join(members, on=["sessionId", "itemInSession"], how="inner")
     pre = joined.groupBy(*keys, "level", *place_parts).agg(
         F.min("ts").alias("_start"), F.max("ts").alias("_end"),
         F.sum(F.col("duration").cast("decimal(38,12)")).alias("_dur"),
@@ -265,3 +268,17 @@ def session_rollup(facts: DataFrame, page_views: DataFrame, with_place: bool = T
         place = most_frequent_entry("_e", place_parts)
         cols += [place[p].alias(p) for p in place_parts]
     return per.select(*cols)
+
+
+def session_rollup(facts: DataFrame, page_views: DataFrame, with_place: bool = True) -> DataFrame:
+    """Roll listens up to the sessions the page-view bridge assigns them to.
+
+    ``facts`` are fact listens (one per (sessionId, itemInSession)).  A listen
+    belongs to every known user whose page view has the same sessionId and
+    itemInSession; listens without one are left out.  Measures per session:
+    start and end are the first and last listen time, duration the seconds of
+    music (not end minus start), level and place the most frequent values,
+    ties going to the smallest (nulls ignored).
+    """
+    joined = attach_sessions(facts, bridge_members(page_views), ["sessionId", "itemInSession"])
+    return roll_up_sessions(joined, with_place)

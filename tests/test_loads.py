@@ -89,3 +89,20 @@ def test_decoding_a_message_file_stream(spark, data_dir, tmp_path):
     batch = M.decode_topic(spark.read.schema(TOPIC_MESSAGES).parquet(src), "listen_events")
     got = spark.read.parquet(out)
     assert got.exceptAll(batch.select(*got.columns)).count() == 0 and got.count() == batch.count()
+
+
+def test_warehouse_refresh_appends_only_changes(spark, data_dir, tmp_path):
+    from encore.jobs.warehouse_jobs import refresh_warehouse_sessions
+    from encore.plans.refresh import session_measures
+    base = os.path.join(data_dir, "odd")
+    wh = str(tmp_path / "wh")
+    load_warehouse(spark, base, wh, 1)
+    first = refresh_warehouse_sessions(spark, wh, as_of=10 ** 13, run_id=1)
+    open_rows = first.filter("is_record_valid = 1")
+    assert open_rows.groupBy("userId", "sessionId").count().filter("count <> 1").count() == 0
+    want = session_measures(listens(spark, base), page_views(spark, base))
+    got = open_rows.join(want.select("userId", "sessionId"), ["userId", "sessionId"], "left_semi")
+    cols = ["userId", "sessionId", "session_start_ts", "session_end_ts", "level", "session_duration"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+    again = refresh_warehouse_sessions(spark, wh, as_of=10 ** 13 + 1, run_id=2)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, first.collect()))
