@@ -20,13 +20,19 @@ from .neighbours import DEFAULT_ROWS_PER_BUCKET, with_neighbours
 def new_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key is not stored yet (the insert-only load step).
 
-    Only the key columns of ``existing`` are scanned.  Keys compare
-    null-safely, so a null part is a value of its own.
+    Keys compare null-safely, so a null part is a value of its own.  Only the
+    key columns of ``existing`` are scanned, and they are first reduced to
+    the keys the batch brings: a micro-batch's distinct keys are small, so
+    Spark broadcasts them and the stored table is filtered where it is read
+    instead of being shuffled.
     """
     keys = list(keys)
-    stored = existing.select(*keys).distinct()
-    cond = [batch[k].eqNullSafe(stored[k]) for k in keys]
-    return batch.join(stored, on=cond, how="left_anti")
+    probe = batch.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct()
+    stored = existing.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    stored = stored.join(probe, on=[F.col(f"_s_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys],
+                         how="left_semi")
+    return batch.join(stored, on=[batch[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys],
+                      how="left_anti")
 
 
 def open_version(df: DataFrame, valid_from: str | Column | int) -> DataFrame:
