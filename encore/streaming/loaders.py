@@ -121,16 +121,22 @@ def event_fact_load(history: BatchTable, facts: BatchTable, writer: str) -> Batc
     return load
 
 
+def with_lateness(stream: DataFrame, delay: str = "2 minutes", ts: str = "ts",
+                  name: str = "event_time") -> DataFrame:
+    """Declare event time (``ts`` in epoch ms) and how late its rows may arrive."""
+    return stream.withColumn(name, instant(ts)).withWatermark(name, delay)
+
+
 def first_seen_state(stream: DataFrame, delay: str = "2 minutes") -> DataFrame:
     """Streaming aggregation keeping each user's attributes from their earliest listen.
 
     Event time is ``ts`` with ``delay`` of declared lateness.  The grouping
-    key holds no event time, so no state is evicted and no late row is lost.
+    key holds no event time, so no state is evicted and no late row is lost;
+    the state holds one row per user.
     """
     attrs = ["firstName", "lastName", "gender", "registration", *star.LOCATION_PARTS]
-    events = (stream.filter(F.col("ts").isNotNull() & F.col("userId").isNotNull())
-                    .withColumn("event_time", instant("ts"))
-                    .withWatermark("event_time", delay))
+    events = with_lateness(stream.filter(F.col("ts").isNotNull() & F.col("userId").isNotNull()),
+                           delay)
     first = events.groupBy("userId").agg(
         F.min(F.struct("ts", "sessionId", "itemInSession", *attrs)).alias("_f"))
     return first.select(
@@ -164,10 +170,14 @@ def run_first_seen(stream: DataFrame, log: BatchTable, user_dim: BatchTable, che
     return query.start()
 
 
-def dedupe_within_watermark(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop repeated events seen within ``delay`` of each other; state older than
-    the watermark is evicted, so memory stays bounded (later repeats pass)."""
-    return (stream.withColumn("event_time", instant("ts"))
-                  .withWatermark("event_time", delay)
-                  .dropDuplicatesWithinWatermark([c for c in stream.columns])
-                  .drop("event_time"))
+def dedupe_within_watermark(stream: DataFrame, delay: str = "10 minutes",
+                            keys: list[str] | None = None) -> DataFrame:
+    """Drop events repeating ``keys`` (default: the whole row) within ``delay``.
+
+    State older than the watermark is evicted, so memory stays bounded; a
+    repeat arriving later than ``delay`` after its first copy passes.
+    """
+    keys = keys or list(stream.columns)
+    return (with_lateness(stream, delay)
+            .dropDuplicatesWithinWatermark(keys)
+            .drop("event_time"))
