@@ -11,7 +11,7 @@ from ..functions.keys import with_keys
 from ..functions.time import calendar_parts, event_time
 from ..operators.columns import normalize_extract
 from ..operators.filters import current_rows, identified_events, timed_listens, with_time
-from ..operators.versioning import classify_against_stored, version_by_time
+from ..operators.versioning import classify_against_stored, version_by_time, versions_as_of
 from ..plans import star
 from ..plans.refresh import refresh_session_fact
 from .common import listens, load, page_views
@@ -270,3 +270,15 @@ SELECT userId, sessionId, itemInSession, timestamp, level, duration,
        CASE WHEN lead(timestamp) OVER w IS NULL THEN 1 ELSE 0 END AS is_record_valid
 FROM v WINDOW w AS (PARTITION BY sessionId, itemInSession ORDER BY timestamp)
 """
+
+
+def session_versions_as_of_job(spark: SparkSession, base: str, at: int = DEFAULT_AS_OF) -> DataFrame:
+    """Stored session versions valid at time ``at`` (a point-in-time view of the history)."""
+    return versions_as_of(load(spark, base, "session_fact_store"), at)
+
+
+SESSION_VERSIONS_AS_OF_SQL = f"""
+SELECT {SESSION_VERSION_COLS} FROM session_fact_store
+WHERE record_valid_from <= {DEFAULT_AS_OF}
+  AND (record_valid_to IS NULL OR record_valid_to > {DEFAULT_AS_OF})
+"""

@@ -143,6 +143,13 @@ def refresh_versions(history: DataFrame, current: DataFrame, keys: Sequence[str]
     return combine_versions(kept.select(*history.columns), changes)
 
 
+def versions_as_of(history: DataFrame, at: int) -> DataFrame:
+    """The versions valid at time ``at``: ``record_valid_from <= at`` and
+    ``at < record_valid_to`` (an open version has no end)."""
+    return history.filter((F.col("record_valid_from") <= F.lit(at))
+                          & (F.col("record_valid_to").isNull() | (F.col("record_valid_to") > F.lit(at))))
+
+
 def version_by_time(stored: DataFrame, incoming: DataFrame, keys: Sequence[str],
                     time_col: str, values: Sequence[str],
                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:

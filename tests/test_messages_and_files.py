@@ -108,3 +108,23 @@ def test_jdbc_round_trip(spark, data_dir):
     back = relational_round_trip(ss, embedded_jdbc_url("tests_round_trip"), "SESSIONS")
     back = back.select(*[F.col(c).cast(ss.schema[c].dataType) for c in ss.columns])
     assert ss.exceptAll(back).count() == 0 and back.exceptAll(ss).count() == 0
+
+
+def test_message_lateness_counts(spark, data_dir):
+    from collections import Counter
+    from datetime import datetime, timezone
+
+    from encore.plans.lateness import message_lateness
+    path = os.path.join(data_dir, "sf0.01", "topic_messages.parquet")
+    totals, late = Counter(), Counter()
+    for m in pq.read_table(path).to_pylist():
+        want = _strict(m["value"], TOPIC_SCHEMAS[m["topic"]]) if m["topic"] in TOPIC_SCHEMAS else None
+        if want is None or want["ts"] is None:
+            continue
+        day = datetime.fromtimestamp(want["ts"] // 86_400_000 * 86_400, tz=timezone.utc).date()
+        appended = int(m["timestamp"].timestamp() * 1000)
+        totals[(m["topic"], day)] += 1
+        late[(m["topic"], day)] += appended - want["ts"] > 120_000
+    got = message_lateness(spark.read.parquet(path)).collect()
+    assert {(r.topic, r.day): r.messages for r in got} == dict(totals)
+    assert {(r.topic, r.day): r.late_messages for r in got} == {k: late[k] for k in totals}
