@@ -13,6 +13,7 @@ from encore.plans import star
 
 T0 = 1609459200000  # 2021-01-01 UTC
 
+# A listening history made up for the test, with flags worked out by hand.
 # userId, sessionId, item, ts offset, artist, lat, lon, duration ->
 # moving, repeat, first, last, gap, skipped (None: dropped, no duration)
 HISTORY = [

@@ -1,4 +1,7 @@
-"""SCD2 refresh and event-time versioning laws."""
+"""SCD2 refresh and event-time versioning laws.
+
+Session and listen versions below are made up for the tests.
+"""
 
 from __future__ import annotations
 
