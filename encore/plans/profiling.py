@@ -18,14 +18,22 @@ from ..operators.ranking import first_n, global_row_number, top_k
 
 
 def key_cardinality(df: DataFrame, table: str) -> DataFrame:
-    """Rows against distinct event keys, distinct user keys and distinct rows."""
-    return df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
+    """Rows against distinct event keys, distinct user keys and distinct rows.
+
+    Whole rows are grouped once (repeats collapse map-side); the key counts
+    are then taken over the distinct rows only.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return rows.agg(
+        F.sum("_n").alias("total_rows"),
         F.count_distinct(F.struct("sessionId", "itemInSession")).alias("distinct_keys"),
         F.count_distinct(F.struct("userId", "sessionId", "itemInSession")).alias("distinct_user_keys"),
-        F.count_distinct(F.struct(*df.columns)).alias("_distinct_rows"),
-    ).select(F.lit(table).alias("table_name"), "total_rows", "distinct_keys", "distinct_user_keys",
-             (F.col("total_rows") - F.col("_distinct_rows")).alias("repeated_rows"))
+        F.count(F.lit(1)).alias("_distinct_rows"),
+    ).select(F.lit(table).alias("table_name"),
+             F.coalesce(F.col("total_rows"), F.lit(0)).cast("long").alias("total_rows"),
+             "distinct_keys", "distinct_user_keys",
+             (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("_distinct_rows")).cast("long")
+             .alias("repeated_rows"))
 
 
 def users_per_session(df: DataFrame) -> DataFrame:
@@ -88,12 +96,17 @@ def session_items(df: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame, table: str) -> DataFrame:
-    """Distinct users, sessions and (user, session) pairs, null counting as a value."""
-    return df.agg(
+    """Distinct users, sessions and (user, session) pairs, null counting as a value.
+
+    Rows are first reduced to distinct (user, session) pairs with counts, so
+    the distinct counts run over pairs rather than raw events.
+    """
+    pairs = df.groupBy("userId", "sessionId").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.agg(
         F.count_distinct(F.struct("userId")).alias("users"),
         F.count_distinct(F.struct("sessionId")).alias("sessions"),
-        F.count_distinct(F.struct("userId", "sessionId")).alias("user_sessions"),
-        F.count(F.lit(1)).alias("rows"),
+        F.count(F.lit(1)).alias("user_sessions"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
     ).select(F.lit(table).alias("table_name"), "users", "sessions", "user_sessions", "rows")
 
 
