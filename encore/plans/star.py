@@ -17,7 +17,7 @@ Decisions that differ from a naive build, and why:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.flags import is_listen_event, is_song_skipped
@@ -25,7 +25,6 @@ from ..functions.keys import with_keys
 from ..functions.time import calendar_parts, epoch_second, event_time, floor_div, MS_PER_DAY
 from ..operators.filters import identified_events, timed_listens, with_time
 from ..operators.first_row import first_by, nulls_last
-from ..operators.frequency import most_frequent_entry
 from ..operators.neighbours import DEFAULT_ROWS_PER_BUCKET, with_neighbours
 from ..operators.versioning import new_rows, open_version
 
@@ -246,10 +245,12 @@ def roll_up_sessions(joined: DataFrame, with_place: bool = True) -> DataFrame:
     """Session measures of bridged listens (columns ``ts``, ``duration``, ``level``
     and, with ``with_place``, the place parts).
 
-    The listens are first reduced to one row per (session, level, place)
-    with partial sums, then to one row per session carrying those few
-    entries; the modes are picked from the entries inside the row, so the
-    rollup needs two shuffles.
+    One lineage, no collected lists: the listens are reduced to one row per
+    (session, level, place) with partial sums; two windows total those
+    counts per level and per place (spilling to disk if a session holds
+    many values); one grouped ``min`` per session then picks the most
+    frequent level and place (largest count, ties to the smallest value,
+    nulls ignored) alongside the other measures.
     """
     keys = ["userId", "sessionId"]
     place_parts = list(LOCATION_PARTS) if with_place else []
@@ -257,17 +258,23 @@ def roll_up_sessions(joined: DataFrame, with_place: bool = True) -> DataFrame:
         F.min("ts").alias("_start"), F.max("ts").alias("_end"),
         F.sum(F.col("duration").cast("decimal(38,12)")).alias("_dur"),
         F.count(F.lit(1)).alias("_n"))
-    per = pre.groupBy(*keys).agg(
-        F.min("_start").alias("session_start_ts"), F.max("_end").alias("session_end_ts"),
-        F.sum("_dur").cast("double").alias("session_duration"),
-        F.sum("_n").alias("listens"),
-        F.collect_list(F.struct("level", *place_parts, "_n")).alias("_e"))
+    pre = pre.withColumn("_nl", F.sum("_n").over(Window.partitionBy(*keys, "level")))
+    aggs = [F.min("_start").alias("session_start_ts"), F.max("_end").alias("session_end_ts"),
+            F.sum("_dur").cast("double").alias("session_duration"),
+            F.sum("_n").alias("listens"),
+            F.min(F.when(F.col("level").isNotNull(),
+                         F.struct((-F.col("_nl")).alias("_neg"), "level"))).alias("_level")]
     cols = [*keys, "session_start_ts", "session_end_ts", "session_duration", "listens",
-            most_frequent_entry("_e", ["level"])["level"].alias("level")]
+            F.col("_level.level").alias("level")]
     if with_place:
-        place = most_frequent_entry("_e", place_parts)
-        cols += [place[p].alias(p) for p in place_parts]
-    return per.select(*cols)
+        pre = pre.withColumn("_np", F.sum("_n").over(Window.partitionBy(*keys, *place_parts)))
+        present = F.lit(False)
+        for p in place_parts:
+            present = present | F.col(p).isNotNull()
+        aggs.append(F.min(F.when(present, F.struct((-F.col("_np")).alias("_neg"), *place_parts)))
+                    .alias("_place"))
+        cols += [F.col(f"_place.{p}").alias(p) for p in place_parts]
+    return pre.groupBy(*keys).agg(*aggs).select(*cols)
 
 
 def session_rollup(facts: DataFrame, page_views: DataFrame, with_place: bool = True) -> DataFrame:

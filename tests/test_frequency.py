@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from encore.operators.frequency import most_frequent, most_frequent_entry
+from encore.operators.frequency import most_frequent
 
 
 def test_tie_goes_to_smallest_and_nulls_are_ignored(spark):
@@ -12,10 +10,6 @@ def test_tie_goes_to_smallest_and_nulls_are_ignored(spark):
     df = spark.createDataFrame(rows, "k int, v int")
     got = {r.k: r.v for r in most_frequent(df, ["k"], ["v"]).collect()}
     assert got == {1: 1, 3: 5}  # a group of nulls only has no value
-    counted = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("_n")).groupBy("k").agg(
-        F.collect_list(F.struct("v", "_n")).alias("_e"))
-    picked = {r.k: r.m for r in counted.select("k", most_frequent_entry("_e", ["v"])["v"].alias("m")).collect()}
-    assert picked == {1: 1, 2: None, 3: 5}
 
 
 def test_tuples_compare_part_by_part(spark):
@@ -24,7 +18,14 @@ def test_tuples_compare_part_by_part(spark):
     df = spark.createDataFrame(rows, "k int, x string, y string")
     r = most_frequent(df, ["k"], ["x", "y"]).first()
     assert (r.x, r.y) == ("a", None)
-    counted = df.groupBy("k", "x", "y").agg(F.count(F.lit(1)).alias("_n")).groupBy("k").agg(
-        F.collect_list(F.struct("x", "y", "_n")).alias("_e"))
-    best = counted.select(most_frequent_entry("_e", ["x", "y"]).alias("b")).first().b
-    assert (best.x, best.y) == ("a", None)
+
+
+def test_session_rollup_mode_ties(spark):
+    from encore.plans.star import roll_up_sessions
+    # Listens made up for the test: levels tie 2-2, places 3-1 with a null part.
+    rows = [(1, 7, 100 + i, 10.0, lvl, "c", z, "s", 1.0, 2.0)
+            for i, (lvl, z) in enumerate([("paid", None), ("free", None), ("paid", None), ("free", "9")])]
+    df = spark.createDataFrame(rows, "userId long, sessionId long, ts long, duration double, level string, "
+                                     "city string, zip string, state string, lon double, lat double")
+    r = roll_up_sessions(df).first()
+    assert (r.level, r.zip, r.listens, r.session_duration) == ("free", None, 4, 40.0)
