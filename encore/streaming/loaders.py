@@ -110,14 +110,19 @@ def event_fact_load(history: BatchTable, facts: BatchTable, writer: str) -> Batc
         users = span.select("userId")
         user_keys = everything.join(users, on="userId", how="left_semi").select(*keys).distinct()
         candidates = everything.join(user_keys, on=keys, how="left_semi")
-        winners = star.fact_listens(candidates).join(users, on="userId", how="left_semi")
-        flagged = star.sequence_flags(winners, keep_neighbours=True).join(span, on="userId")
-        me = F.struct(*order)
-        changed = (((me >= F.col("_lo")) & (me <= F.col("_hi")))
-                   | ((me < F.col("_lo")) & (F.col("_next_key") >= F.col("_lo")))
-                   | ((me > F.col("_hi")) & (F.col("_prev_key") <= F.col("_hi"))))
-        rewrite = flagged.filter(changed).drop("_lo", "_hi", "_prev_key", "_next_key")
-        facts.write(star.fact_rows(rewrite), writer, batch_id)
+        # The winners feed both branches of the neighbour window; keep them
+        # for the duration of this batch only.
+        winners = star.fact_listens(candidates).join(users, on="userId", how="left_semi").persist()
+        try:
+            flagged = star.sequence_flags(winners, keep_neighbours=True).join(span, on="userId")
+            me = F.struct(*order)
+            changed = (((me >= F.col("_lo")) & (me <= F.col("_hi")))
+                       | ((me < F.col("_lo")) & (F.col("_next_key") >= F.col("_lo")))
+                       | ((me > F.col("_hi")) & (F.col("_prev_key") <= F.col("_hi"))))
+            rewrite = flagged.filter(changed).drop("_lo", "_hi", "_prev_key", "_next_key")
+            facts.write(star.fact_rows(rewrite), writer, batch_id)
+        finally:
+            winners.unpersist()
     return load
 
 
