@@ -116,13 +116,17 @@ def refresh_changes(history: DataFrame, current: DataFrame, keys: Sequence[str],
     for m in measures:
         equal = equal & F.col(f"_open.{m}").eqNullSafe(F.col(m))
     changed = (current.join(latest_open, on=keys, how="left")
-                      .filter(F.col("_open").isNull() | ~equal)
-                      .drop("_open"))
+                      .filter(F.col("_open").isNull() | ~equal))
+    # A new version must start after the version it supersedes; otherwise
+    # the history would hold an inverted interval, so the run fails.
+    start = F.when(F.col("_open.record_valid_from") >= F.lit(as_of), F.raise_error(F.lit(
+        f"refresh time {as_of} is not after an open version it supersedes"))).otherwise(
+        F.lit(as_of)).cast("long")
     cols = history.columns
     closed = close_version(
         history.filter(F.col("is_record_valid") == 1).join(changed.select(*keys), on=keys,
                                                            how="left_semi"), as_of).select(*cols)
-    opened = open_version(changed, as_of).select(*cols)
+    opened = open_version(changed, start).drop("_open").select(*cols)
     return combine_versions(closed, opened)
 
 

@@ -83,3 +83,12 @@ def test_classify_new_changed_unchanged(spark):
     got = {(r.sessionId, r.itemInSession): (r.status, r.stored_timestamp) for r in
            classify_against_stored(inc, stored, ["sessionId", "itemInSession"], "ts", "timestamp").collect()}
     assert got == {(7, 0): ("unchanged", 1000), (7, 1): ("changed", 4), (9, 0): ("new", None)}
+
+
+def test_refresh_before_an_open_version_fails(spark):
+    import pytest
+    hist = _history(spark, [(1, 7, 1, 2, "free", 1.0, 5000, None, 1)])
+    cur = _current(spark, [(1, 7, 1, 3, "free", 2.0)])
+    assert len(refresh_versions(hist, cur, KEYS, MEASURES, as_of=6000).collect()) == 2
+    with pytest.raises(Exception, match="not after an open version"):
+        refresh_versions(hist, cur, KEYS, MEASURES, as_of=4000).collect()
