@@ -72,3 +72,12 @@ def test_split_buckets_equal_one_window(spark):
             nxt = (seq[k + 1][0], seq[k + 1][2]) if k + 1 < len(seq) else None
             want[(u, i)] = (prev, nxt)
     assert got == want
+
+
+def test_fact_is_the_same_when_every_user_is_split(spark, data_dir):
+    import os
+    base = os.path.join(data_dir, "odd")
+    le = spark.read.parquet(os.path.join(base, "listen_events.parquet"))
+    whole = star.event_fact(le)
+    split = star.event_fact(le, rows_per_bucket=25)
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, whole.collect()))
