@@ -22,9 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import model
 from ..plans import star
+from ..sources.messages import decode_topic, quarantine
 from . import loaders as L
 from .tables import BatchTable
 
+#: Columns of the quarantine table.
+QUARANTINE = model.schema(("topic", model.S), ("partition", model.I), ("offset", model.L),
+                          ("timestamp", model.T.TimestampType()), ("value", model.B),
+                          ("reason", model.S))
+
 
 def together(loads: list[L.BatchLoad]) -> L.BatchLoad:
     """Run several loads of one (cached) batch as concurrent Spark jobs.
@@ -72,6 +78,34 @@ def listen_load(t: StarTables, writer: str = "listens",
     return together(loads)
 
 
+def message_load(t: StarTables, bad: BatchTable, writer: str = "messages",
+                 stored_sessions: DataFrame | None = None) -> L.BatchLoad:
+    """Load a batch of raw multi-topic messages: quarantine what cannot be
+    loaded, decode the rest and load page views and listens into the star."""
+    page_views = page_view_load(t, writer=f"{writer}_page_views")
+    listens = listen_load(t, writer=f"{writer}_listens", stored_sessions=stored_sessions)
+    ids = ["topic", "partition", "offset"]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rejected = quarantine(batch)
+        bad.write(rejected, writer, batch_id)
+        good = batch.join(rejected.select(*ids), on=ids, how="left_anti")
+        page_views(decode_topic(good, "page_view_events"), batch_id)
+        listens(decode_topic(good, "listen_events"), batch_id)
+    return load
+
+
+def run_message_pipeline(messages: DataFrame, warehouse: str, checkpoints: str,
+                         available_now: bool = False,
+                         stored_sessions: DataFrame | None = None) -> StreamingQuery:
+    """One query over the raw topic feed (read once) that keeps the star loaded."""
+    spark = messages.sparkSession
+    t = StarTables(spark, warehouse)
+    bad = BatchTable(spark, warehouse, "Quarantine", QUARANTINE)
+    return L.run_batches(messages, message_load(t, bad, stored_sessions=stored_sessions),
+                         f"{checkpoints}/messages", "messages", available_now=available_now)
+
+
 def run_star_pipeline(page_views: DataFrame, listens: DataFrame, warehouse: str,
                       checkpoints: str, available_now: bool = False,
                       stored_sessions: DataFrame | None = None) -> list[StreamingQuery]:
@@ -217,3 +251,17 @@ def stream_star_load(spark: SparkSession, page_view_source: str, listen_source:
                                 stored_sessions=stored_sessions)
     await_pipeline(spark, queries, drain=True)
     return table_counts(spark, f"{work}/warehouse")
+
+
+def stream_message_load(spark: SparkSession, source: str, work: str,
+                        stored_sessions: DataFrame | None = None) -> DataFrame:
+    """Run the raw-message load over message files until drained; rows per table,
+    the quarantine included."""
+    messages = L.file_stream(spark, source, model.TOPIC_MESSAGES)
+    query = run_message_pipeline(messages, f"{work}/warehouse", f"{work}/checkpoints",
+                                 available_now=True, stored_sessions=stored_sessions)
+    _drain(query)
+    bad = BatchTable(spark, f"{work}/warehouse", "Quarantine", QUARANTINE).read()
+    quarantined = bad.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("Quarantine").alias("table_name"), "rows")
+    return table_counts(spark, f"{work}/warehouse").unionByName(quarantined)
