@@ -56,9 +56,11 @@ def non_null_counts(df: DataFrame, by: str = "sessionId") -> DataFrame:
 def value_share(df: DataFrame, col: str) -> DataFrame:
     """Rows and share of all rows per non-null value; nulls count only in the total."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return (counts.withColumn("share", F.col("rows") / total)
-                  .filter(F.col(col).isNotNull()))
+    # The total is a scalar subquery: computed once and inlined, so the
+    # groups are never gathered into one partition.
+    total = df.select(F.count(F.lit(1))).scalar()
+    return (counts.filter(F.col(col).isNotNull())
+                  .withColumn("share", F.col("rows") / total))
 
 
 def events_per_session(df: DataFrame) -> DataFrame:
