@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
-from ..operators.first_row import first_by
 from .star import exact_sum
 
 #: Sketch precision for distinct counts: 2^14 registers, about 0.8% error,
@@ -54,15 +53,18 @@ def place_listening(facts_with_flags: DataFrame) -> DataFrame:
         F.avg(F.col("is_moving").cast("double")).alias("moving_share"))
 
 
+def _session_aggs() -> list:
+    return [F.min("ts").alias("session_start_ts"),
+            F.max("ts").alias("session_end_ts"),
+            exact_sum("duration").alias("session_duration"),
+            F.count(F.lit(1)).alias("listens"),
+            F.count_if(F.col("duration") < 30).alias("skipped")]
+
+
 def session_listening(facts: DataFrame) -> DataFrame:
     """Per (user, session), straight from listens: first and last listen,
     music seconds, listens and skipped listens."""
-    return facts.groupBy("userId", "sessionId").agg(
-        F.min("ts").alias("session_start_ts"),
-        F.max("ts").alias("session_end_ts"),
-        exact_sum("duration").alias("session_duration"),
-        F.count(F.lit(1)).alias("listens"),
-        F.count_if(F.col("duration") < 30).alias("skipped"))
+    return facts.groupBy("userId", "sessionId").agg(*_session_aggs())
 
 
 def approx_daily_active_users(page_views: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -76,11 +78,11 @@ def approx_session_duration_quantiles(facts: DataFrame,
                                       accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of session music seconds per level.
 
-    A session's level is that of its first listen by (ts, itemInSession).
+    A session's level is that of its first listen by (ts, itemInSession),
+    taken in the same aggregation as the session's measures.
     """
-    sessions = session_listening(facts)
-    first = first_by(facts, ["userId", "sessionId"], ["ts", "itemInSession"], ["level"])
-    levelled = sessions.join(first, on=["userId", "sessionId"], how="inner")
+    first = F.min(F.struct("ts", "itemInSession", "level")).alias("_first")
+    sessions = facts.groupBy("userId", "sessionId").agg(*_session_aggs(), first)
     q = F.percentile_approx("session_duration", [0.5, 0.9, 0.99], accuracy)
-    return levelled.groupBy("level").agg(q.alias("_q")).select(
+    return sessions.groupBy(F.col("_first.level").alias("level")).agg(q.alias("_q")).select(
         "level", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
