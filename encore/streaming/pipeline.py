@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import model
 from ..plans import star
+from ..sources.archive import archived_rows, write_topic_archive
 from ..sources.messages import decode_topic, quarantine
 from . import loaders as L
 from .tables import BatchTable
@@ -265,3 +266,17 @@ def stream_message_load(spark: SparkSession, source: str, work: str,
     quarantined = bad.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("Quarantine").alias("table_name"), "rows")
     return table_counts(spark, f"{work}/warehouse").unionByName(quarantined)
+
+
+def archive_topic_stream(spark: SparkSession, messages: DataFrame, out_root: str,
+                         checkpoint: str) -> DataFrame:
+    """Drain a multi-topic message stream into one headed CSV data set per topic.
+
+    Each micro-batch appends its decoded, non-corrupt messages; the
+    checkpoint makes the archive resumable.  Returns rows per topic.
+    """
+    def load(batch: DataFrame, batch_id: int) -> None:
+        write_topic_archive(batch, out_root)
+
+    _drain(L.run_batches(messages, load, checkpoint, "archive"))
+    return archived_rows(spark, out_root)

@@ -128,3 +128,20 @@ def test_message_lateness_counts(spark, data_dir):
     got = message_lateness(spark.read.parquet(path)).collect()
     assert {(r.topic, r.day): r.messages for r in got} == dict(totals)
     assert {(r.topic, r.day): r.late_messages for r in got} == {k: late[k] for k in totals}
+
+
+def test_archive_stream_equals_batch_archive(spark, data_dir, tmp_path):
+    from encore.sources.archive import archive_topics
+    from encore.streaming.pipeline import archive_topic_stream
+    from encore.model import TOPIC_MESSAGES
+    src = str(tmp_path / "msgs")
+    msgs = spark.read.parquet(os.path.join(data_dir, "odd", "topic_messages.parquet"))
+    msgs.repartition(3).write.parquet(src)
+    stream = spark.readStream.schema(TOPIC_MESSAGES).option("maxFilesPerTrigger", "1").parquet(src)
+    streamed = {r.topic: r.rows_written for r in
+                archive_topic_stream(spark, stream, str(tmp_path / "s"), str(tmp_path / "ck")).collect()}
+    batch = {r.topic: r.rows_written for r in archive_topics(msgs, str(tmp_path / "b")).collect()}
+    assert streamed == batch and len(batch) == 4
+    listens = read_csv(spark, str(tmp_path / "s" / "listen_events"), LISTEN_EVENTS)
+    decoded = M.decode_topic(msgs, "listen_events").filter("corrupt = 0").select(*LISTEN_EVENTS.fieldNames())
+    assert listens.exceptAll(decoded).count() == 0 and decoded.exceptAll(listens).count() == 0
