@@ -15,6 +15,7 @@ from encore.plans import star
 from encore.sources import messages as M
 from encore.sources.tables import create_tables, read_table
 from encore.streaming import loaders as L
+from encore.streaming.pipeline import StarTables, listen_load, page_view_load
 from encore.streaming.tables import BatchTable
 
 
@@ -106,3 +107,21 @@ def test_warehouse_refresh_appends_only_changes(spark, data_dir, tmp_path):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
     again = refresh_warehouse_sessions(spark, wh, as_of=10 ** 13 + 1, run_id=2)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, first.collect()))
+
+
+def test_incremental_refresh_equals_full_refresh(spark, data_dir, tmp_path):
+    from encore.jobs.warehouse_jobs import refresh_warehouse_sessions
+    base = os.path.join(data_dir, "odd")
+    le, pv = listens(spark, base), page_views(spark, base)
+    early, late = le.filter("ts < 1622505600000"), le.filter("ts >= 1622505600000 OR ts IS NULL")
+    runs = {}
+    for mode in ("full", "incremental"):
+        wh = str(tmp_path / mode)
+        t = StarTables(spark, wh)
+        page_view_load(t, writer="batch")(pv, 1)
+        listen_load(t, writer="batch")(early, 1)
+        refresh_warehouse_sessions(spark, wh, as_of=10 ** 13, run_id=1)
+        listen_load(t, writer="batch")(late, 2)
+        since = 1 if mode == "incremental" else None
+        runs[mode] = refresh_warehouse_sessions(spark, wh, as_of=10 ** 13 + 1, run_id=2, since_batch=since)
+    assert sorted(map(repr, runs["incremental"].collect())) == sorted(map(repr, runs["full"].collect()))
