@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("input", help="folder holding <table>.parquet inputs")
     run.add_argument("output", help="folder to write the result to")
+    run.add_argument("--checkpoint-dir", help="shared folder for checkpoints, used when the "
+                                              "session names none (spark.checkpoint.dir)")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -43,6 +45,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:36s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
     spark = build_session()
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     jobs[args.job](spark, args.input).write.mode("overwrite").parquet(args.output)
 
 
