@@ -1,11 +1,11 @@
 """Command line: run one job over a folder of tables and write its result.
 
-    spark-submit -m encore run session_rollup /data/events /data/out/session_rollup
+    python -m encore run session_rollup /data/events /data/out/session_rollup
     python -m encore list
 
-The output is written as Parquet (overwriting the target folder).  The
-session's checkpoint folder (``spark.checkpoint.dir``) must name shared
-storage for jobs that checkpoint or stream.
+The output is written as Parquet (overwriting the target folder).  Jobs
+that checkpoint or stream need a shared checkpoint folder: the session's
+``spark.checkpoint.dir``, or ``--checkpoint-dir`` when that is unset.
 """
 
 from __future__ import annotations
