@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, pieces, quality, secret_scan, urls
+from . import decontaminate, jaccard, pieces, quality, secret_scan, urls
 from .texts import saved
 
 #: The SentencePiece model, in the folder that the environment variable TOKENIZER_DIR names.
@@ -65,3 +65,9 @@ def url_filter_job(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = table(spark, base, "pages").select("page_id", "url")
     return urls.judge_urls(pages).select("page_id", "host", "path", "rule", "verdict")
+
+
+def similar_documents_job(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 90 per cent of their three-word shingles."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    return jaccard.similar_groups(docs).select("doc_id", F.col("n_grams").alias("n_shingles"), "component_id")
