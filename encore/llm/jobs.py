@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, jaccard, pieces, quality, secret_scan, urls
+from . import chunks, decontaminate, jaccard, pieces, quality, secret_scan, urls
 from .texts import saved
 
 #: The SentencePiece model, in the folder that the environment variable TOKENIZER_DIR names.
@@ -71,3 +71,9 @@ def similar_documents_job(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share 90 per cent of their three-word shingles."""
     docs = table(spark, base, "documents").select("doc_id", "text")
     return jaccard.similar_groups(docs).select("doc_id", F.col("n_grams").alias("n_shingles"), "component_id")
+
+
+def repeated_chunks_job(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats chunks of documents with a smaller id."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    return chunks.without_repeated_chunks(docs).drop("text")
