@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunks, decontaminate, jaccard, pieces, quality, secret_scan, urls
+from . import chunks, decontaminate, jaccard, licenses, pieces, quality, secret_scan, toxicity, urls
 from .texts import saved
 
 #: The SentencePiece model, in the folder that the environment variable TOKENIZER_DIR names.
@@ -77,3 +77,18 @@ def repeated_chunks_job(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document repeats chunks of documents with a smaller id."""
     docs = table(spark, base, "documents").select("doc_id", "text")
     return chunks.without_repeated_chunks(docs).drop("text")
+
+
+def toxicity_job(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of each document, from a model of two thirds of the labelled ones."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, base, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def license_notices_job(spark: SparkSession, base: str) -> DataFrame:
+    """The license notices in each document."""
+    return licenses.find_licenses(table(spark, base, "documents").select("doc_id", "text"))
