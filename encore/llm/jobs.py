@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunks, decontaminate, jaccard, licenses, pieces, quality, secret_scan, toxicity, urls
+from . import chunks, decontaminate, jaccard, licenses, pieces, quality, repeats, secret_scan, toxicity, urls
 from .texts import saved
 
 #: The SentencePiece model, in the folder that the environment variable TOKENIZER_DIR names.
@@ -92,3 +92,9 @@ def toxicity_job(spark: SparkSession, base: str) -> DataFrame:
 def license_notices_job(spark: SparkSession, base: str) -> DataFrame:
     """The license notices in each document."""
     return licenses.find_licenses(table(spark, base, "documents").select("doc_id", "text"))
+
+
+def repeated_strings_job(spark: SparkSession, base: str) -> DataFrame:
+    """How many bytes of each document lie in 50-byte strings of documents with a smaller id."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    return repeats.without_repeated_strings(docs).drop("text", "kept")
