@@ -27,6 +27,9 @@ COMMON = 500_000
 #: Up to so many sets that share an early n-gram are compared by their counts; more are one candidate group.
 COMPARED = 1_000
 
+#: Parts in which the n-grams of a set are counted, to tell different sets apart cheaply.
+PARTS = 128
+
 #: N-grams that one task holds at a time; larger candidate groups are taken in pairs of parts.
 GRAMS_PER_TASK = 4_000_000
 
@@ -68,7 +71,7 @@ def describe_sets(docs: DataFrame, text: str, length: int, percent: int) -> Data
     """``docs`` with ``n_grams``, ``digest`` of the whole set, ``counts`` and ``first`` n-grams.
 
     ``first`` is so long that two sets with the wanted similarity share one of
-    them. ``counts`` tells how many n-grams fall into each of 16 parts.
+    them. ``counts`` tells how many n-grams fall into each of ``PARTS`` parts.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_grams(docs, text, length))
 
@@ -85,7 +88,7 @@ def describe_sets(docs: DataFrame, text: str, length: int, percent: int) -> Data
                 places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 weights = np.where(known[places] == grams, often[places], 0)
             first = np.lexsort((grams, weights))[:size + (-percent * size // 100) + 1]
-            parts = np.minimum(np.bincount((grams >> 40) & 15, minlength=16), 255).astype(np.uint8)
+            parts = np.minimum(np.bincount((grams >> 40) % PARTS, minlength=PARTS), 255).astype(np.uint8)
             return size, hashlib.md5(grams.tobytes()).digest(), parts.tobytes(), grams[first].tolist()
 
         return work
@@ -105,7 +108,7 @@ def compare_counts(percent: int):
     def work(members: list[dict]) -> tuple:
         ids = np.array([m["id"] for m in members])
         sizes = np.array([m["n_grams"] for m in members])
-        counts = np.frombuffer(b"".join(m["counts"] for m in members), np.uint8).reshape(-1, 16).astype(np.int64)
+        counts = np.frombuffer(b"".join(m["counts"] for m in members), np.uint8).reshape(-1, PARTS).astype(np.int64)
         links, unseen = [], np.arange(len(members))
         while len(unseen) > 1:
             reached, unseen = [unseen[0]], unseen[1:]
@@ -124,13 +127,12 @@ def compare_counts(percent: int):
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(node, component): groups of sets that hold all similar pairs between them."""
-    rows = sets.select(F.explode("first").alias("gram"), "id", "n_grams", "counts")
-    crowded = saved(rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"))
-                    .where(F.col("n") > COMPARED).drop("n"), "crowded")
-    together = rows.join(crowded, "gram").select(F.col("id").alias("a"), F.col("low").alias("b"))
-    lists = (rows.join(crowded, "gram", "left_anti").groupBy("gram")
-             .agg(F.collect_list(F.struct("id", "n_grams", "counts")).alias("members"))
-             .where(F.size("members") > 1))
+    rows = sets.select(F.explode("first").alias("gram"), "id")
+    repeated = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).where("n > 1")
+    rows = saved(rows.join(repeated, "gram"), "early")
+    together = rows.where(F.col("n") > COMPARED).select(F.col("id").alias("a"), F.col("low").alias("b"))
+    lists = (rows.where(F.col("n") <= COMPARED).join(sets.select("id", "n_grams", "counts"), "id").groupBy("gram")
+             .agg(F.collect_list(F.struct("id", "n_grams", "counts")).alias("members")))
     compared = lists.select(F.explode(compare_counts(percent)("members")["links"]).alias("l")).select("l.a", "l.b")
     return components(together.union(compared))
 
