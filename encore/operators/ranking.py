@@ -32,25 +32,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     return ranked.withColumn(name, (F.col("_off") + local + 1).cast("long")).drop("_pid", "_mid", "_off")
 
 
-#: Largest n served by an in-memory top-n; larger requests rank the data instead.
-TOP_N_IN_MEMORY = 100_000
-
-
 def first_n(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows by ``order``.
-
-    For small ``n``, ``orderBy().limit(n)`` keeps a bounded top-n per task and
-    merges them.  That buffer grows with ``n``, so larger requests number the
-    rows with :func:`global_row_number` and filter instead.
-    """
-    if n <= TOP_N_IN_MEMORY:
-        return df.orderBy(*order).limit(n)
-    return global_row_number(df, order, "_rn").filter(F.col("_rn") <= n).drop("_rn")
+    """The first ``n`` rows by ``order``: each task keeps its first ``n``, and these are merged."""
+    return df.orderBy(*order).limit(n)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with their rank 1..k."""
-    if k <= TOP_N_IN_MEMORY:
-        best = df.orderBy(*order).limit(k)
-        return best.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    return global_row_number(df, order, name).filter(F.col(name) <= k)
+    return first_n(df, k, order).withColumn(name, F.row_number().over(Window.orderBy(*order)))

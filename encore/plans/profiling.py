@@ -218,10 +218,14 @@ def earliest_event(df: DataFrame, key: str = "userId",
 def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """``min(n, rows)`` rows drawn uniformly without replacement of row positions.
 
-    Every row gets a seeded uniform number; the ``n`` smallest are kept by a
-    distributed top-n.  The same seed and input give the same rows.
+    Rows are ordered by a seeded hash of their content and, for repeated rows,
+    of the number of the repeat.  So the same seed and rows give the same
+    sample, however the input is split into files and tasks.
     """
-    return first_n(df.withColumn("_u", F.rand(seed)), n, ["_u"]).drop("_u")
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    single = counted.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
+    text = F.to_json(F.struct(F.lit(seed).alias("_seed"), "_i", *df.columns))
+    return first_n(single.withColumn("_u", F.md5(text)), n, ["_u"]).select(*df.columns)
 
 
 def users_without(left: DataFrame, right: DataFrame, key: str = "userId") -> DataFrame:

@@ -12,12 +12,16 @@ from .csv import read_csv, write_csv
 from .messages import decode_topic
 
 
-def write_topic_archive(messages: DataFrame, out_root: str) -> None:
-    """Append the decoded, non-corrupt messages of each topic to ``<out_root>/<topic>``."""
+def write_topic_archive(messages: DataFrame, out_root: str, batch_id: int | None = None) -> None:
+    """Write the decoded, non-corrupt messages of each topic to ``<out_root>/<topic>``.
+
+    With ``batch_id`` they replace what that batch wrote before; without, they are appended.
+    """
+    batch = "" if batch_id is None else f"/batch_id={batch_id}"
     for topic, schema in TOPIC_SCHEMAS.items():
         decoded = decode_topic(messages, topic).filter(F.col("corrupt") == 0)
-        write_csv(decoded.select(*schema.fieldNames()), f"{out_root.rstrip('/')}/{topic}",
-                  mode="append")
+        write_csv(decoded.select(*schema.fieldNames()), f"{out_root.rstrip('/')}/{topic}{batch}",
+                  mode="overwrite" if batch else "append")
 
 
 def archived_rows(spark, out_root: str) -> DataFrame:

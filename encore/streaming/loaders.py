@@ -175,14 +175,21 @@ def run_first_seen(stream: DataFrame, log: BatchTable, user_dim: BatchTable, che
     return query.start()
 
 
-def dedupe_within_watermark(stream: DataFrame, delay: str = "10 minutes",
-                            keys: list[str] | None = None) -> DataFrame:
-    """Drop events repeating ``keys`` (default: the whole row) within ``delay``.
+def distinct_load(table: BatchTable, writer: str, ts: str = "ts") -> BatchLoad:
+    """Append the batch's rows that the table does not hold yet, repeats counted once.
 
-    State older than the watermark is evicted, so memory stays bounded; a
-    repeat arriving later than ``delay`` after its first copy passes.
+    A repeat has the same event time, so a batch is compared only with the
+    stored rows of the days it touches.  No row is dropped for being late.
     """
-    keys = keys or list(stream.columns)
-    return (with_lateness(stream, delay)
-            .dropDuplicatesWithinWatermark(keys)
-            .drop("event_time"))
+    columns = table.schema.fieldNames()
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        day = F.coalesce(F.floor(F.col(ts) / 86_400_000), F.lit(-1))
+        return rows.withColumns({"_day": day, "_row": F.sha2(F.to_json(F.struct(*columns)), 256)})
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        fresh = keyed(batch.select(*columns)).dropDuplicates(["_day", "_row"])
+        stored = keyed(table.read(exclude=(writer, batch_id)))
+        stored = stored.join(fresh.select("_day").distinct(), on="_day", how="left_semi").select("_day", "_row")
+        table.write(fresh.join(stored, on=["_day", "_row"], how="left_anti"), writer, batch_id)
+    return load

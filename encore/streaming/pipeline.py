@@ -122,7 +122,7 @@ def run_star_pipeline(page_views: DataFrame, listens: DataFrame, warehouse: str,
 
 
 def await_pipeline(spark: SparkSession, queries: list[StreamingQuery], drain: bool = False) -> None:
-    """Block until any query stops (or, with ``drain``, until all have stopped).
+    """Block until any of ``queries`` stops (or, with ``drain``, until all have stopped).
 
     A query's failure is re-raised after the others are stopped.
     """
@@ -131,7 +131,8 @@ def await_pipeline(spark: SparkSession, queries: list[StreamingQuery], drain: bo
             for q in queries:
                 q.awaitTermination()
         else:
-            spark.streams.awaitAnyTermination()
+            while not any(q.awaitTermination(1) for q in queries):
+                pass
     finally:
         errors = [q.exception() for q in queries if not q.isActive and q.exception()]
         for q in queries:
@@ -233,14 +234,12 @@ def stream_session_placeholders(spark: SparkSession, source: str, work: str,
     return table.read()
 
 
-def stream_dedupe(spark: SparkSession, source: str, work: str, delay: str = "10 minutes") -> DataFrame:
-    """Page views without repeats seen within ``delay``, written by an exactly-once file sink."""
-    stream = L.dedupe_within_watermark(L.file_stream(spark, source, model.PAGE_VIEW_EVENTS), delay)
-    query = (stream.writeStream.format("parquet").option("path", f"{work}/deduped")
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
-             .start())
-    _drain(query)
-    return spark.read.schema(model.PAGE_VIEW_EVENTS).parquet(f"{work}/deduped")
+def stream_dedupe(spark: SparkSession, source: str, work: str) -> DataFrame:
+    """Page views without repeats; a late row that repeats none is kept."""
+    table = BatchTable(spark, f"{work}/warehouse", "PageViews", model.PAGE_VIEW_EVENTS)
+    _drain(L.run_batches(L.file_stream(spark, source, model.PAGE_VIEW_EVENTS),
+                         L.distinct_load(table, "page_views"), f"{work}/checkpoint", "page_views"))
+    return table.read()
 
 
 def stream_star_load(spark: SparkSession, page_view_source: str, listen_source: str, work: str,
@@ -272,11 +271,11 @@ def archive_topic_stream(spark: SparkSession, messages: DataFrame, out_root: str
                          checkpoint: str) -> DataFrame:
     """Drain a multi-topic message stream into one headed CSV data set per topic.
 
-    Each micro-batch appends its decoded, non-corrupt messages; the
-    checkpoint makes the archive resumable.  Returns rows per topic.
+    Each micro-batch writes its decoded, non-corrupt messages to a folder of
+    its own, so a batch replayed after a stop adds nothing.  Returns rows per topic.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        write_topic_archive(batch, out_root)
+        write_topic_archive(batch, out_root, batch_id)
 
     _drain(L.run_batches(messages, load, checkpoint, "archive"))
     return archived_rows(spark, out_root)

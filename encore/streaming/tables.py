@@ -10,11 +10,13 @@ sees the table as it was before the batch and recomputes the same rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BOOKKEEPING = ("writer", "batch_id")
+BOOKKEEPING = ("writer", "batch_id", "written_at")
 
 
 class BatchTable:
@@ -26,6 +28,7 @@ class BatchTable:
         self.path = f"{root.rstrip('/')}/{name}"
         self.schema = schema
         self._stored = T.StructType(list(schema.fields) + [
+            T.StructField("written_at", T.LongType()),
             T.StructField("writer", T.StringType()), T.StructField("batch_id", T.LongType())])
         # An empty, typed seed folder makes the table readable before any batch.
         self._write(spark.createDataFrame([], schema), "init", -1, mode="ignore")
@@ -33,12 +36,19 @@ class BatchTable:
     def _folder(self, writer: str, batch_id: int) -> str:
         return f"{self.path}/writer={writer}/batch_id={batch_id}"
 
-    def _write(self, df: DataFrame, writer: str, batch_id: int, mode: str = "overwrite") -> None:
-        df.select(*self.schema.fieldNames()).write.mode(mode).parquet(self._folder(writer, batch_id))
+    def _write(self, df: DataFrame, writer: str, batch_id: int, mode: str = "overwrite",
+               written_at: int | None = None) -> None:
+        stamp = F.lit(time.time_ns() if written_at is None else written_at).cast("long")
+        (df.select(*self.schema.fieldNames(), stamp.alias("written_at"))
+           .write.mode(mode).parquet(self._folder(writer, batch_id)))
+
+    def write(self, df: DataFrame, writer: str, batch_id: int, written_at: int | None = None) -> None:
+        """Replace the rows of (``writer``, ``batch_id``) with ``df``.
 
-    def write(self, df: DataFrame, writer: str, batch_id: int) -> None:
-        """Replace the rows of (``writer``, ``batch_id``) with ``df``."""
-        self._write(df, writer, batch_id)
+        Rows are stamped with ``written_at`` (epoch nanoseconds, by default now),
+        which orders the batches of all writers of the table.
+        """
+        self._write(df, writer, batch_id, written_at=written_at)
 
     def read(self, exclude: tuple[str, int] | None = None, bookkeeping: bool = False) -> DataFrame:
         """The table's rows, optionally without one batch's folder."""
@@ -49,10 +59,10 @@ class BatchTable:
         return df if bookkeeping else df.drop(*BOOKKEEPING)
 
     def latest(self, keys: list[str]) -> DataFrame:
-        """For each key, the row written by the latest batch (for tables that re-write rows)."""
+        """For each key, the row written last by any writer (for tables that re-write rows)."""
         rows = self.read(bookkeeping=True).filter(F.col("batch_id") >= 0)
         values = [c for c in self.schema.fieldNames() if c not in keys]
         picked = rows.groupBy(*keys).agg(
-            F.max(F.struct("batch_id", *[F.col(c) for c in values])).alias("_l"))
+            F.max(F.struct("written_at", *[F.col(c) for c in values])).alias("_l"))
         return picked.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values]).select(
             *self.schema.fieldNames())

@@ -122,6 +122,6 @@ def test_incremental_refresh_equals_full_refresh(spark, data_dir, tmp_path):
         listen_load(t, writer="batch")(early, 1)
         refresh_warehouse_sessions(spark, wh, as_of=10 ** 13, run_id=1)
         listen_load(t, writer="batch")(late, 2)
-        since = 1 if mode == "incremental" else None
-        runs[mode] = refresh_warehouse_sessions(spark, wh, as_of=10 ** 13 + 1, run_id=2, since_batch=since)
+        runs[mode] = refresh_warehouse_sessions(spark, wh, as_of=10 ** 13 + 1, run_id=2,
+                                                incremental=mode == "incremental")
     assert sorted(map(repr, runs["incremental"].collect())) == sorted(map(repr, runs["full"].collect()))

@@ -142,6 +142,6 @@ def test_archive_stream_equals_batch_archive(spark, data_dir, tmp_path):
                 archive_topic_stream(spark, stream, str(tmp_path / "s"), str(tmp_path / "ck")).collect()}
     batch = {r.topic: r.rows_written for r in archive_topics(msgs, str(tmp_path / "b")).collect()}
     assert streamed == batch and len(batch) == 4
-    listens = read_csv(spark, str(tmp_path / "s" / "listen_events"), LISTEN_EVENTS)
+    listens = read_csv(spark, str(tmp_path / "s" / "listen_events"), LISTEN_EVENTS).drop("batch_id")
     decoded = M.decode_topic(msgs, "listen_events").filter("corrupt = 0").select(*LISTEN_EVENTS.fieldNames())
     assert listens.exceptAll(decoded).count() == 0 and decoded.exceptAll(listens).count() == 0
