@@ -167,6 +167,11 @@ def repeated_places(group: pd.DataFrame) -> pd.DataFrame:
     around = np.frombuffer(b"".join(group["around"]), np.uint8).reshape(-1, width)
     owners = np.frombuffer(b"".join(group["owners"]), np.int64)
     places = np.frombuffer(b"".join(group["places"]), np.int32)
+    # Copies have equal surroundings: these are looked at once, with their first document.
+    _, one, member = np.unique(around.view(f"S{width}")[:, 0], return_index=True, return_inverse=True)
+    around = around[one]
+    earliest = np.full(len(one), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, member, owners)
     outside = np.cumsum(around == 0xFF, axis=1, dtype=np.int32)
     outside = np.pad(outside, ((0, 0), (1, 0)))
     whole = outside[:, LENGTH:] == outside[:, :-LENGTH]
@@ -175,12 +180,17 @@ def repeated_places(group: pd.DataFrame) -> pd.DataFrame:
         buckets = refine(buckets, offset)
     buckets = np.unique(buckets, return_inverse=True)[1].reshape(whole.shape)
     first = np.full(int(buckets.max(initial=0)) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(first, buckets[whole], np.broadcast_to(owners[:, None], whole.shape)[whole])
-    repeated = np.pad(whole & (first[buckets] < owners[:, None]), ((0, 0), (1, 1)))
-    row, start = np.nonzero(repeated[:, 1:] & ~repeated[:, :-1])
-    _, end = np.nonzero(~repeated[:, 1:] & repeated[:, :-1])
-    shift = places[row] - (REACH - 1)
-    return pd.DataFrame({"id": owners[row], "start": shift + start, "end": shift + end - 1 + LENGTH})
+    np.minimum.at(first, buckets[whole], np.broadcast_to(earliest[:, None], whole.shape)[whole])
+    first = np.where(whole, first[buckets], np.iinfo(np.int64).max)
+    found = []
+    for at in range(0, len(owners), 16_384):
+        own = slice(at, at + 16_384)
+        repeated = np.pad(first[member[own]] < owners[own, None], ((0, 0), (1, 1)))
+        row, start = np.nonzero(repeated[:, 1:] & ~repeated[:, :-1])
+        _, end = np.nonzero(~repeated[:, 1:] & repeated[:, :-1])
+        shift = places[own][row] - (REACH - 1)
+        found.append(pd.DataFrame({"id": owners[own][row], "start": shift + start, "end": shift + end - 1 + LENGTH}))
+    return pd.concat(found)
 
 
 def cut_bytes(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
