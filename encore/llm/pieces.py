@@ -18,6 +18,7 @@ from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -27,7 +28,7 @@ from .texts import text_function, with_fields
 SPACE = "▁"
 
 #: Entries a worker keeps of encoded words and of checked pairs; a full cache starts anew.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 250_000
 
 #: Longer words are encoded each time they occur.
 CACHED_LENGTH = 64
@@ -200,7 +201,7 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text",
             decoded = tokens.decode(ids)
             row = (len(ids), hashlib.sha256(data).hexdigest(),
                    hashlib.sha256(decoded.encode("utf-8", "replace")).hexdigest())
-            return (ids.tolist(), *row) if with_ids else row
+            return (np.frombuffer(data, "<i4"), *row) if with_ids else row
 
         return work
 
