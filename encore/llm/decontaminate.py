@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .texts import saved, text_function, with_fields
 
 #: Words of ASCII letters and digits and of all characters beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 #: The same over UTF-8 bytes: A-Z become a-z, and all that is in no word becomes a space.
 NORMAL = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())

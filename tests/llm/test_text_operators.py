@@ -96,6 +96,13 @@ def test_leaks_and_their_removal(spark, docs, monkeypatch, per_scan):
     assert clean[0].text.split() == words[:50] + words[65:]
 
 
+def test_words_with_capitals_are_cut_in_place():
+    text = "It IS, a \u00c9t\u00e9 TEST: of Capital 9th words"
+    n_words, hits, _ = decontaminate.WindowScanner([("1", "test of capital")]).scan(text, [], [])
+    assert (n_words, hits) == (9, [4, 7])
+    assert decontaminate.cut_words(text, hits) == "It IS, a \u00c9t\u00e9  9th words"
+
+
 def test_secrets_equal_regular_expressions():
     """All keys here are made up for the test."""
     scanner = secret_scan.SecretScanner(secret_scan.RULES)
