@@ -27,8 +27,9 @@ COMMON = 500_000
 #: Up to so many sets that share an early n-gram are compared by their counts; more are one candidate group.
 COMPARED = 1_000
 
-#: Parts in which the n-grams of a set are counted, to tell different sets apart cheaply.
-PARTS = 128
+#: Fewest and most parts in which the n-grams of a set are counted, to tell different sets apart cheaply.
+#: Between them a part holds four to eight n-grams, so that long texts differ as clearly as short ones.
+LEAST_PARTS, MOST_PARTS = 128, 8_192
 
 #: N-grams that one task holds at a time; larger candidate groups are taken in pairs of parts.
 GRAMS_PER_TASK = 4_000_000
@@ -71,7 +72,7 @@ def describe_sets(docs: DataFrame, text: str, length: int, percent: int) -> Data
     """``docs`` with ``n_grams``, ``digest`` of the whole set, ``counts`` and ``first`` n-grams.
 
     ``first`` is so long that two sets with the wanted similarity share one of
-    them. ``counts`` tells how many n-grams fall into each of ``PARTS`` parts.
+    them. ``counts`` tells how many n-grams fall into each of some parts.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_grams(docs, text, length))
 
@@ -88,8 +89,9 @@ def describe_sets(docs: DataFrame, text: str, length: int, percent: int) -> Data
                 places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 weights = np.where(known[places] == grams, often[places], 0)
             first = np.lexsort((grams, weights))[:size + (-percent * size // 100) + 1]
-            parts = np.minimum(np.bincount((grams >> 40) % PARTS, minlength=PARTS), 255).astype(np.uint8)
-            return size, hashlib.md5(grams.tobytes()).digest(), parts.tobytes(), grams[first].tolist()
+            parts = min(max(LEAST_PARTS, 1 << (size // 8).bit_length()), MOST_PARTS)
+            counts = np.minimum(np.bincount((grams >> 40) % parts, minlength=parts), 255).astype(np.uint8)
+            return size, hashlib.md5(grams.tobytes()).digest(), counts.tobytes(), grams[first].tolist()
 
         return work
 
@@ -98,28 +100,45 @@ def describe_sets(docs: DataFrame, text: str, length: int, percent: int) -> Data
     return docs.select(*kept, fields(F.col(f"`{text}`")).alias("s")).select(*kept, "s.*")
 
 
+def fold(counts: np.ndarray, parts: int) -> np.ndarray:
+    """Rows of counts, summed up to ``parts`` parts."""
+    return counts.reshape(len(counts), -1, parts).sum(1, dtype=np.int32)
+
+
 def compare_counts(percent: int):
     """Joins, inside each list of (id, n_grams, counts), the sets that may be similar.
 
-    Two sets differ at least by what their counts differ, so most pairs of
-    different texts need no closer look.
+    Two sets differ at least by what their sizes and their counts differ, so most
+    pairs of different texts need no closer look.
     """
 
     def work(members: list[dict]) -> tuple:
         ids = np.array([m["id"] for m in members])
         sizes = np.array([m["n_grams"] for m in members])
-        counts = np.frombuffer(b"".join(m["counts"] for m in members), np.uint8).reshape(-1, PARTS).astype(np.int64)
-        links, unseen = [], np.arange(len(members))
-        while len(unseen) > 1:
-            reached, unseen = [unseen[0]], unseen[1:]
-            while reached and len(unseen):
+        widths = np.array([len(m["counts"]) for m in members])
+        row, tables = np.zeros(len(members), np.int64), {}
+        for width in np.unique(widths).tolist():
+            own = np.flatnonzero(widths == width)
+            row[own] = np.arange(len(own))
+            tables[width] = np.frombuffer(b"".join(members[i]["counts"] for i in own), np.uint8).reshape(-1, width)
+        links, unseen = [], np.ones(len(members), bool)
+        for start in range(len(members)):
+            reached = [start] if unseen[start] else []
+            unseen[start] = False
+            while reached:
                 one = reached.pop()
-                total = sizes[unseen] + sizes[one]
-                needed = -(-percent * total // (100 + percent))
-                near = np.abs(counts[unseen] - counts[one]).sum(1) <= total - 2 * needed
-                links += [{"a": int(other), "b": int(ids[one])} for other in ids[unseen[near]]]
-                reached.extend(unseen[near])
-                unseen = unseen[~near]
+                total = sizes + sizes[one]
+                most = total - 2 * -(-percent * total // (100 + percent))
+                able = unseen & (np.abs(sizes - sizes[one]) <= most)
+                for width in np.unique(widths[able]).tolist():
+                    others = np.flatnonzero(able & (widths == width))
+                    parts = min(width, int(widths[one]))
+                    mine = fold(tables[int(widths[one])][row[one]][None], parts)
+                    apart = np.abs(fold(tables[width][row[others]], parts) - mine).sum(1)
+                    near = others[apart <= most[others]]
+                    links += [{"a": int(other), "b": int(ids[one])} for other in ids[near]]
+                    reached.extend(near.tolist())
+                    unseen[near] = False
         return (links,)
 
     return text_function(lambda: work, "links array<struct<a:long,b:long>>")
@@ -131,7 +150,11 @@ def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     repeated = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).where("n > 1")
     rows = saved(rows.join(repeated, "gram"), "early")
     together = rows.where(F.col("n") > COMPARED).select(F.col("id").alias("a"), F.col("low").alias("b"))
-    lists = (rows.where(F.col("n") <= COMPARED).join(sets.select("id", "n_grams", "counts"), "id").groupBy("gram")
+    # Neighbouring n-grams are mostly shared by the same sets, which are compared once.
+    lists = (rows.where(F.col("n") <= COMPARED).groupBy("gram").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+             .select("ids").distinct())
+    lists = (lists.select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("id"))
+             .join(sets.select("id", "n_grams", "counts"), "id").groupBy("list")
              .agg(F.collect_list(F.struct("id", "n_grams", "counts")).alias("members")))
     compared = lists.select(F.explode(compare_counts(percent)("members")["links"]).alias("l")).select("l.a", "l.b")
     return components(together.union(compared))
