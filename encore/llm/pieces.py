@@ -28,7 +28,7 @@ from .texts import text_function, with_fields
 SPACE = "▁"
 
 #: Entries a worker keeps of encoded words and of checked pairs; a full cache starts anew.
-CACHE_SIZE = 250_000
+CACHE_SIZE = 60_000
 
 #: Longer words are encoded each time they occur.
 CACHED_LENGTH = 64
