@@ -27,8 +27,12 @@ from .texts import text_function, with_fields
 
 SPACE = "▁"
 
-#: Entries a worker keeps of encoded words and of checked pairs; a full cache starts anew.
-CACHE_SIZE = 60_000
+#: Encoded words that a worker keeps in each of two generations. When the newer is full, it
+#: replaces the older one, so frequent words stay.
+WORDS_KEPT = 80_000
+
+#: Checked pairs of pieces that a worker keeps; a full cache starts anew.
+PAIRS_KEPT = 400_000
 
 #: Longer words are encoded each time they occur.
 CACHED_LENGTH = 64
@@ -73,6 +77,7 @@ class PieceTokenizer:
         else:
             self.words = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + f"|[{alone}]" * bool(alone))
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -94,7 +99,7 @@ class PieceTokenizer:
         pair = (left, right)
         found = self.pairs.get(pair)
         if found is None:
-            if len(self.pairs) >= CACHE_SIZE:
+            if len(self.pairs) >= PAIRS_KEPT:
                 self.pairs.clear()
             found = self.pairs[pair] = self.merge(left + right) == [left, right]
         return found
@@ -129,10 +134,11 @@ class PieceTokenizer:
         found = self.known.get(word)
         if found is None:
             packed = self.packed
-            found = b"".join([packed.get(piece) or self.spelled(piece) for piece in self.split(word)])
+            found = self.older.get(word) or b"".join(
+                [packed.get(piece) or self.spelled(piece) for piece in self.split(word)])
             if len(word) <= CACHED_LENGTH:
-                if len(self.known) >= CACHE_SIZE:
-                    self.known.clear()
+                if len(self.known) >= WORDS_KEPT:
+                    self.older, self.known = self.known, {}
                 self.known[word] = found
         return found
 
