@@ -26,12 +26,21 @@ class Rule(NamedTuple):
     group: int = 0
 
 
+#: What follows the first line of a private key: all up to its last line or, where that
+#: is missing, its attributes and runs of base64. Line breaks can be escaped, as in JSON.
+_LINE = r"(?:[\x0A\x0D]|\\[nr])+[\x09\x20]*"
+_SPACE = r"""(?:[\x09\x0A\x0D\x20"',>#*]|\\[nrt])+"""
+_KEY_NAME = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_TO_LAST_LINE = rf"(?:-?[\x00-\x2C\x2E-\xFF])*-----(?:-)*END {_KEY_NAME}"
+_CUT_SHORT = (rf"(?:{_LINE}[A-Z][A-Za-z-]*:\x20(?:-?[\x20-\x2C\x2E-\x5B\x5D-\x7E])+)*"
+              rf"(?:{_SPACE}[A-Za-z0-9+/=]{{16,}})+(?:{_SPACE}[A-Za-z0-9+/=]+)?")
+
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          least=6, group=2),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_NAME}(?:{_TO_LAST_LINE}|{_CUT_SHORT})?"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", least=60),
     Rule("git_token", r"gh[opsu]_[A-Za-z0-9]+", least=40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", least=20),

@@ -124,6 +124,27 @@ def test_secrets_are_redacted(spark):
     assert found[1].text == "é [assign], ok" and found[2].text is None and found[3].text == "clean"
 
 
+def test_whole_private_keys_are_redacted():
+    """The keys are random characters, made up for the test."""
+    rng = random.Random(3)
+    scanner = secret_scan.scanner(secret_scan.RULES)
+    lines = ["".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghij0123456789+/") for _ in range(n))
+             for n in (64, 64, 64, 21)]
+    attributes = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    for name in ("PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"):
+        first, last = f"-----BEGIN {name}-----", f"-----END {name}-----"
+        for line_break in ("\n", "\r\n", "\\n", "\n    ", '" +\n "'):
+            body = line_break.join(lines) + "=="
+            key = f"{first}{line_break}{body}{line_break}{last}"
+            spans = scanner.scan(f"é {key}, {key} end")
+            assert secret_scan.redact(f"é {key}, {key} end", spans, secret_scan.RULES) == \
+                "é [private_key], [private_key] end"
+        for cut in (f"{first}\n{attributes}" + "\n".join(lines), f"{first}\\n" + "\\n".join(lines[:2])):
+            assert secret_scan.redact(cut, scanner.scan(cut), secret_scan.RULES) == "[private_key]"
+        text = f"It starts with {first}\nand then - as always - comes the key."
+        assert secret_scan.redact(text, scanner.scan(text), secret_scan.RULES) == text.replace(first, "[private_key]")
+
+
 def test_kernel_and_gapped_insults():
     """The labelled texts are made up for the test."""
     rng = random.Random(1)
