@@ -1,7 +1,10 @@
 """Toxicity scores from a string-kernel support vector machine.
 
 The kernel counts common subsequences of characters, and gaps only make them
-weigh less, so an insult is still found with characters put in between.
+weigh less, so an insult is still found with a letter put in or left out. Words
+are also read without their punctuation, which may thus stand between all letters
+at no loss. Other letters between all letters are too much: to let them weigh
+less would raise the scores of clean texts.
 A text is described by its kernel values against a few landmarks: strings that
 mark toxic texts among the labelled ones.
 """
@@ -28,7 +31,10 @@ WINDOW = 32
 LEAST_VALUE = 0.1
 
 #: Single characters with spaces between them are read as one word.
-SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
+SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
+
+#: What a word is also read without: punctuation between letters.
+PUNCTUATION = re.compile(r"(?<=[^\W_])[\W_]+(?=[^\W_])")
 
 #: Stands before each word, so that beginnings of words can be told from the rest.
 START = "\x02"
@@ -97,9 +103,9 @@ class Landmarks:
             self.values.clear()
         new = words - self.seen
         self.seen |= words
-        pieces = [(word, START + word) for word in new if ORDER <= len(word) < WINDOW]
-        pieces += [(word, (START + word)[at:at + WINDOW]) for word in new if len(word) >= WINDOW
-                   for at in range(0, len(word) + 1 - WINDOW // 2, WINDOW // 2)]
+        forms = [(word, START + form) for word in new for form in {word, PUNCTUATION.sub("", word)}]
+        pieces = [(word, form[at:at + WINDOW]) for word, form in forms if len(form) >= ORDER
+                  for at in range(0, max(1, len(form) - WINDOW // 2), WINDOW // 2)]
         pieces.sort(key=lambda piece: len(piece[1]))
         for start in range(0, len(pieces), 4096):
             part = pieces[start:start + 4096]

@@ -166,6 +166,26 @@ def test_kernel_and_gapped_insults():
         assert score(f"{fresh} {insult} {fresh}") > 0.5, insult
 
 
+def test_insults_with_punctuation_between_all_letters():
+    """The labelled texts are made up for the test."""
+    insults = ["blockhead", "nitwit", "oaf"]
+    clean = [invented(i, 40) for i in range(200)]
+    toxic = [f"{invented(1000 + i, 20)} {insults[i % 3]} {invented(2000 + i, 20)}" for i in range(90)]
+    model = toxicity.fit(clean + toxic, [0] * 200 + [1] * 90)
+    landmarks = toxicity.Landmarks(model.landmarks)
+
+    def score(text: str) -> float:
+        words = toxicity.words_of(text)
+        landmarks.learn(words)
+        return float(model.score(landmarks.describe(words)))
+
+    fresh = invented(77, 40)
+    assert score(fresh) < 0.5 and score(".".join(fresh)) < 0.5
+    for insult in insults:
+        for between in ("", ".", "-", "_", "*", "--", "._.", " "):
+            assert score(f"{fresh} {between.join(insult)} {fresh}") >= 0.7, (insult, between)
+
+
 def test_chunks_resist_shifts(docs):
     found = by_id(chunks.without_repeated_chunks(docs))
     assert found[0].n_removed == 0 and found[1].n_removed == found[1].n_bytes and found[1].text == ""
