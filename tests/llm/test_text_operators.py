@@ -231,6 +231,39 @@ def test_license_notices(spark):
     assert len(found) == len({(row.doc_id, row.license) for row in found})
 
 
+def test_license_texts_as_files_have_them(spark):
+    """Wording and comment marks differ a little from the standard texts."""
+    gnu = """# {0} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {1} Public License as published by
+# the Free Software Foundation; either version {2} of the License, or
+# (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *  - Redistributions of source code must retain the above copyright notice,
+ *    this list of conditions and the following disclaimer.
+ *  - Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+{} * THIS SOFTWARE IS PROVIDED BY THE AUTHOR ``AS IS'' AND ANY EXPRESS OR IMPLIED
+ * WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+ * MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+    third = """ *  - Neither the name of the University nor the names of its contributors may
+ *    be used to endorse or promote products derived from this software without
+ *    specific prior written permission.\n"""
+    mit = """// Permission is hereby granted, free of charge, to any person obtaining a copy of
+// this software and associated documentation files, to deal in the Software without
+// restriction, including without limitation the rights to use, copy, modify, merge,
+// publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+// persons to whom the Software is furnished to do so, subject to the following conditions:
+// The above copyright notice and this permission notice shall be included in all copies."""
+    cases = [(mit, "MIT"), (bsd.format(""), "BSD-2-Clause"), (bsd.format(third), "BSD-3-Clause"),
+             (gnu.format("Tool", "General", 2), "GPL-2.0"), (gnu.format("Tool", "General", 3), "GPL-3.0"),
+             (gnu.format("Tool", "Lesser General", 3), "LGPL-3.0"), (gnu.format("Tool", "Affero General", 3), "AGPL-3.0")]
+    rows = [(i, f"{invented(i, 30 + i)}\n{notice}\n{invented(i + 99, 20)}") for i, (notice, _) in enumerate(cases)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.license) for row in found) == [(i, name) for i, (_, name) in enumerate(cases)]
+
+
 def test_prefix_tree_equals_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(300):
