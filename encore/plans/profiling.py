@@ -221,11 +221,20 @@ def sample_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     Rows are ordered by a seeded hash of their content and, for repeated rows,
     of the number of the repeat.  So the same seed and rows give the same
     sample, however the input is split into files and tasks.
+
+    No task holds ``n`` rows: counts per range of hashes (4,096 of them) tell
+    which ranges are taken whole, and only the one where the sample ends is sorted.
     """
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     single = counted.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
     text = F.to_json(F.struct(F.lit(seed).alias("_seed"), "_i", *df.columns))
-    return first_n(single.withColumn("_u", F.md5(text)), n, ["_u"]).select(*df.columns)
+    hashed = single.withColumn("_u", F.md5(text)).withColumn("_range", F.substring("_u", 1, 3))
+    ranges = hashed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    upto = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_left", F.lit(n) - F.coalesce(F.sum("_size").over(upto), F.lit(0)))
+    near = hashed.join(F.broadcast(ranges.filter("_left > 0")), on="_range")
+    last = global_row_number(near.filter("_size > _left"), ["_u"], "_place").filter("_place <= _left")
+    return near.filter("_size <= _left").select(*df.columns).unionByName(last.select(*df.columns))
 
 
 def users_without(left: DataFrame, right: DataFrame, key: str = "userId") -> DataFrame:
