@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunks, decontaminate, jaccard, licenses, pieces, quality, repeats, secret_scan, toxicity, urls
+from . import (chunks, decontaminate, jaccard, licenses, personal_data, pieces, quality, ranking, repeats, secret_scan,
+               toxicity, urls)
 from .texts import saved
 
 #: The SentencePiece model, in the folder that the environment variable TOKENIZER_DIR names.
@@ -98,3 +99,22 @@ def repeated_strings_job(spark: SparkSession, base: str) -> DataFrame:
     """How many bytes of each document lie in 50-byte strings of documents with a smaller id."""
     docs = table(spark, base, "documents").select("doc_id", "text")
     return repeats.without_repeated_strings(docs).drop("text", "kept")
+
+
+def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in each document: counts of what is written openly, and all spans, disguised ones too."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs).drop("text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    is_open = F.filter("personal", lambda s: ~s.disguised)
+    counts = [F.size(F.filter(is_open, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(is_open), 256).alias("base_sha256"),
+                        listed(F.col("personal")).alias("spans"))
+
+
+def ranked_documents_job(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    items = table(spark, base, "benchmark").select("item_id", "text")
+    return ranking.rank_documents(docs, items, best=20)
