@@ -17,6 +17,7 @@ INPUTS = {
     "user_dim_store": model.USER_DIM,
     "session_fact_store": model.SESSION_VERSIONS,
     "event_fact_store": model.LISTEN_VERSIONS,
+    "event_arrivals": model.EVENT_ARRIVALS,
 }
 
 

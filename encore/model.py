@@ -63,6 +63,11 @@ LISTEN_VERSIONS = schema(
     ("userId", L), ("sessionId", L), ("itemInSession", L), ("timestamp", L), ("level", S),
     ("duration", D), ("record_valid_from", L), ("record_valid_to", L), ("is_record_valid", I))
 
+#: Delivered page views and listens with the time at which they reached the warehouse.
+EVENT_ARRIVALS = schema(
+    ("sessionId", L), ("itemInSession", L), ("stream", S), ("userId", L), ("ts", L), ("level", S), ("duration", D),
+    ("arrival_ts", L))
+
 SONG_DIM = schema(("artist", S), ("song", S), ("SongSK", L))
 LOCATION_DIM = schema(("city", S), ("zip", S), ("state", S), ("lon", D), ("lat", D),
                       ("LocationSK", L))
@@ -84,16 +89,23 @@ EVENT_FACT = schema(
     ("is_first_listen_event", I), ("is_last_listen_event", I), ("is_song_skipped", I),
     ("next_listen_event_time_gap", I), ("record_valid_from", L), ("record_valid_to", L),
     ("is_record_valid", I))
-SESSION_FACT = SESSION_VERSIONS
+#: Session versions with the keys of their most frequent day, second and place.
+SESSION_FACT = schema(("SessionSK", L), ("DateSK", L), ("DateTimeSK", L), ("primary_s_location", L),
+                      *[(f.name, f.dataType) for f in SESSION_VERSIONS.fields])
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: its name, schema and natural key."""
+    """A warehouse table: its name, schema and natural key.
+
+    ``cluster`` is the SQL expression, over the number of ``{cells}``, by which
+    its files are kept apart, so that a look-up reads only some of them.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
+    cluster: str | None = None
 
 
 #: The ten tables of the star schema.
@@ -111,3 +123,25 @@ STAR_TABLES = (
 )
 
 STAR = {spec.name: spec for spec in STAR_TABLES}
+
+#: Length of the periods by which a user's listens are kept apart.
+PERIOD_MS = 64 * 86_400_000
+
+#: What the listen fact is derived from: each listen with all that its row, keys and
+#: choice among copies need. A row with ``retired`` takes back the one at its place.
+LISTEN_HISTORY = TableSpec("ListenHistory", schema(
+    ("userId", L), ("ts", L), ("sessionId", L), ("itemInSession", L), ("artist", S), ("song", S), ("duration", D),
+    ("auth", S), ("level", S), ("city", S), ("zip", S), ("state", S), ("userAgent", S), ("lon", D), ("lat", D),
+    ("retired", T.BooleanType())), ("userId", "ts", "sessionId", "itemInSession"),
+    f"concat_ws('-', pmod(hash(userId), {{cells}}), floor(ts / {PERIOD_MS}))")
+
+#: Where each listen stands in the history: the first of its copies.
+LISTEN_PLACES = TableSpec("ListenPlaces", schema(("sessionId", L), ("itemInSession", L), ("ts", L), ("userId", L)),
+                          ("sessionId", "itemInSession"), "pmod(hash(sessionId), {cells})")
+
+#: Changes in the number of listens of each user and period.
+LISTEN_PERIODS = TableSpec("ListenPeriods", schema(("userId", L), ("period", L), ("listens", L)),
+                           ("userId", "period"), "pmod(hash(userId), {cells})")
+
+#: All that a warehouse holds: the star, and what its loaders look up.
+WAREHOUSE_TABLES = (*STAR_TABLES, LISTEN_HISTORY, LISTEN_PLACES, LISTEN_PERIODS)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.flags import is_listen_event, is_song_skipped
 from ..functions.keys import with_keys
 from ..functions.time import calendar_parts, epoch_second, event_time, floor_div, MS_PER_DAY
+from ..model import SESSION_FACT
 from ..operators.filters import identified_events, timed_listens, with_time
 from ..operators.first_row import first_by, nulls_last
 from ..operators.neighbours import DEFAULT_ROWS_PER_BUCKET, with_neighbours
@@ -141,7 +142,7 @@ def fact_listens(listens: DataFrame) -> DataFrame:
 
 
 def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   keep_neighbours: bool = False) -> DataFrame:
+                   by: tuple[str, ...] = ("userId",)) -> DataFrame:
     """Behaviour flags over each user's whole listening history.
 
     Per user, in (ts, sessionId, itemInSession) order:
@@ -150,10 +151,10 @@ def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_B
     ``consecutive_no_song`` 1 when the artist equals the previous one exactly;
     ``is_first_listen_event``/``is_last_listen_event`` on the ends;
     ``next_listen_event_time_gap`` next whole second minus this one, null last;
-    ``is_song_skipped`` 1 below 30 seconds.
+    ``is_song_skipped`` 1 below 30 seconds.  With ``by``, each value of these
+    columns is a history of its own.
     """
-    rows = with_neighbours(listens, ["userId"], list(LISTEN_ORDER),
-                           [*LISTEN_ORDER, "lat", "lon", "artist"],
+    rows = with_neighbours(listens, by, list(LISTEN_ORDER), ["ts", "lat", "lon", "artist"],
                            rows_per_bucket=rows_per_bucket, prev_name="_pv", next_name="_nx")
     same_place = (F.col("_pv.lat") == F.col("lat")) | (F.col("_pv.lon") == F.col("lon"))
     rows = rows.withColumns({
@@ -165,12 +166,6 @@ def sequence_flags(listens: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_B
         "next_listen_event_time_gap": (epoch_second("_nx.ts") - epoch_second("ts")).cast("int"),
         "is_song_skipped": is_song_skipped(),
     })
-    if keep_neighbours:
-        # Order keys of the neighbours, for callers that rewrite only a range.
-        return rows.withColumns({
-            "_prev_key": F.col("_pv").dropFields("lat", "lon", "artist"),
-            "_next_key": F.col("_nx").dropFields("lat", "lon", "artist"),
-        }).drop("_pv", "_nx")
     return rows.drop("_pv", "_nx")
 
 
@@ -214,6 +209,12 @@ def session_fact_seed(listens: DataFrame, existing: DataFrame | None = None) ->
     return _append_only(seeds, existing, ("userId", "sessionId"))
 
 
+def session_placeholders(seeds: DataFrame) -> DataFrame:
+    """SessionFact rows of new sessions: the day and second of the first listen, the place still open."""
+    rows = with_keys(seeds.withColumns(calendar_parts("record_valid_from")), ["SessionSK", "DateSK", "DateTimeSK"])
+    return rows.withColumn("primary_s_location", F.lit(None).cast("long")).select(*SESSION_FACT.fieldNames())
+
+
 def bridge_members(page_views: DataFrame) -> DataFrame:
     """Which sessions each event belongs to: (sessionId, itemInSession) -> userId."""
     return (identified_events(with_time(page_views))

@@ -9,8 +9,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..model import STAR_TABLES, TableSpec
-
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     suffix = ".parquet" if fmt == "parquet" else ""
@@ -34,14 +32,3 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append",
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(table_path(root, name, fmt))
-
-
-def create_tables(spark: SparkSession, root: str, specs: Iterable[TableSpec] = STAR_TABLES,
-                  fmt: str = "parquet") -> list[str]:
-    """Create each table empty with its typed schema; existing tables stay as they are."""
-    made = []
-    for spec in specs:
-        empty = spark.createDataFrame([], spec.schema)
-        write_table(empty, root, spec.name, mode="ignore", fmt=fmt)
-        made.append(table_path(root, spec.name, fmt))
-    return made

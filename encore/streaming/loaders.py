@@ -2,9 +2,9 @@
 
 Every loader is a ``foreachBatch`` callback around a batch plan from
 :mod:`encore.plans.star`: the batch is de-duplicated, compared with the
-stored table (new keys only) and written idempotently.  State lives in the
-tables rather than in the stream, so late rows are never lost and a restart
-from the checkpoint resumes exactly.
+stored table (new keys only) and loaded once.  State lives in the tables rather
+than in the stream, so late rows are never lost and a restart from the checkpoint
+resumes exactly.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import model
-from ..functions.time import instant
+from ..functions.time import MS_PER_DAY, instant
+from ..operators.versioning import new_rows
 from ..plans import star
-from .tables import BatchTable
+from ..session import cut_lineage
+from ..sources.warehouse import State, Warehouse
+from .listen_fact import listen_changes
 
 BatchLoad = Callable[[DataFrame, int], None]
 
@@ -35,15 +38,16 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, fmt: str
 
 def run_batches(stream: DataFrame, load: BatchLoad, checkpoint: str, name: str,
                 available_now: bool = True, on_written: Callable[[int], None] | None = None,
-                processing_time: str | None = None) -> StreamingQuery:
+                processing_time: str | None = None, mode: str = "append") -> StreamingQuery:
     """Start a restartable query that hands each micro-batch to ``load``.
 
-    The batch is cached while ``load`` writes one or more tables from it.
+    The batch is cached while ``load`` writes one or more tables from it; the result of
+    a stateful query (``mode`` "update") is checkpointed, so that its state moves on once.
     ``on_written`` runs after the writes and before the batch commits (for
     metrics or alerts).
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = cut_lineage(batch) if mode == "update" else batch.persist()
         try:
             load(batch, batch_id)
             if on_written is not None:
@@ -51,7 +55,7 @@ def run_batches(stream: DataFrame, load: BatchLoad, checkpoint: str, name: str,
         finally:
             batch.unpersist()
 
-    writer = (stream.writeStream.foreachBatch(each_batch).queryName(name)
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(each_batch).queryName(name)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -60,69 +64,42 @@ def run_batches(stream: DataFrame, load: BatchLoad, checkpoint: str, name: str,
     return writer.start()
 
 
-def dimension_load(builder: Callable[..., DataFrame], table: BatchTable, writer: str) -> BatchLoad:
-    """Append only the batch's rows whose key the table does not hold yet."""
+def dimension_load(warehouse: Warehouse, builders: dict[str, Callable[..., DataFrame]], writer: str) -> BatchLoad:
+    """Append only the batch's rows whose key the tables do not hold yet."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        existing = table.read(exclude=(writer, batch_id))
-        table.write(builder(batch, existing=existing), writer, batch_id)
+        warehouse.load(writer, batch_id, lambda state: new_members(warehouse, state, batch, builders))
     return load
 
 
-def placeholder_load(table: BatchTable, writer: str, stored: DataFrame | None = None) -> BatchLoad:
-    """Insert a SessionFact placeholder when a session's first timed listen arrives."""
-    def load(batch: DataFrame, batch_id: int) -> None:
-        existing = table.read(exclude=(writer, batch_id)).select("userId", "sessionId")
-        if stored is not None:
-            existing = existing.unionByName(stored.select("userId", "sessionId"))
-        table.write(star.session_fact_seed(batch, existing=existing), writer, batch_id)
-    return load
+def new_members(warehouse: Warehouse, state: State, batch: DataFrame,
+                builders: dict[str, Callable[..., DataFrame]]) -> dict[str, Callable[[], DataFrame]]:
+    """For each dimension, a function that gives the rows of ``batch`` it lacks."""
+    def of(name: str) -> Callable[[], DataFrame]:
+        return lambda: builders[name](batch, existing=warehouse.read(name, state))
+    return {name: of(name) for name in builders}
 
 
-#: The listen history keeps the columns of a fact listen.
-LISTEN_HISTORY = model.schema(*[(f.name, f.dataType) for f in model.LISTEN_EVENTS.fields
-                                if f.name in star.FACT_COLUMNS])
+def new_sessions(warehouse: Warehouse, state: State, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """A SessionFact placeholder for each session whose first timed listen is in ``batch``."""
+    existing = warehouse.read("SessionFact", state).select("userId", "sessionId")
+    if stored is not None:
+        existing = existing.unionByName(stored.select("userId", "sessionId"))
+    return star.session_placeholders(star.session_fact_seed(batch, existing=existing))
 
 
-def event_fact_load(history: BatchTable, facts: BatchTable, writer: str) -> BatchLoad:
-    """Keep the listen fact equal to a one-shot build over the whole history.
+def placeholder_load(warehouse: Warehouse, writer: str, stored: DataFrame | None = None) -> BatchLoad:
+    """Insert a SessionFact placeholder when a session's first timed listen arrives."""
+    def load(batch: DataFrame, batch_id: int) -> None:
+        warehouse.load(writer, batch_id, lambda state: {
+            "SessionFact": lambda: new_sessions(warehouse, state, batch, stored)})
+    return load
 
-    Windows must span a user's whole history, not one micro-batch, and a new
-    or late listen changes its neighbours' flags.  Each batch appends its
-    timed listens to a history table and recomputes the sequences of the
-    users whose listens it adds or takes over (a key's winning row can move
-    to another user).  Only rows whose flags can have changed are written:
-    those from the predecessor of a user's first changed listen to the
-    successor of the last one.  The latest row per listen is the fact.
-    """
-    keys = ["sessionId", "itemInSession"]
-    order = ["ts", "sessionId", "itemInSession"]
 
+def event_fact_load(warehouse: Warehouse, writer: str) -> BatchLoad:
+    """Keep the listen fact equal to a one-shot build over all listens so far."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = star.fact_listens(batch).select(*LISTEN_HISTORY.fieldNames())
-        history.write(fresh, writer, batch_id)
-        everything = history.read()
-        # Every stored row of a key the batch brings: its new winner and any
-        # row that was the winner before belong to these, so the users and
-        # order spans they cover contain every changed position.
-        contested = everything.join(fresh.select(*keys).distinct(), on=keys, how="left_semi")
-        span = contested.groupBy("userId").agg(F.min(F.struct(*order)).alias("_lo"),
-                                               F.max(F.struct(*order)).alias("_hi"))
-        users = span.select("userId")
-        user_keys = everything.join(users, on="userId", how="left_semi").select(*keys).distinct()
-        candidates = everything.join(user_keys, on=keys, how="left_semi")
-        # The winners feed both branches of the neighbour window; keep them
-        # for the duration of this batch only.
-        winners = star.fact_listens(candidates).join(users, on="userId", how="left_semi").persist()
-        try:
-            flagged = star.sequence_flags(winners, keep_neighbours=True).join(span, on="userId")
-            me = F.struct(*order)
-            changed = (((me >= F.col("_lo")) & (me <= F.col("_hi")))
-                       | ((me < F.col("_lo")) & (F.col("_next_key") >= F.col("_lo")))
-                       | ((me > F.col("_hi")) & (F.col("_prev_key") <= F.col("_hi"))))
-            rewrite = flagged.filter(changed).drop("_lo", "_hi", "_prev_key", "_next_key")
-            facts.write(star.fact_rows(rewrite), writer, batch_id)
-        finally:
-            winners.unpersist()
+        with listen_changes(warehouse, batch) as changes:
+            warehouse.load(writer, batch_id, changes.fact_and_history)
     return load
 
 
@@ -150,46 +127,38 @@ def first_seen_state(stream: DataFrame, delay: str = "2 minutes") -> DataFrame:
         *[F.col(f"_f.{p}").alias(f"registration_{p}") for p in star.LOCATION_PARTS])
 
 
-def first_seen_load(log: BatchTable, user_dim: BatchTable, writer: str) -> BatchLoad:
-    """Record each batch's updated users and append users new to the dimension."""
+def run_first_seen(stream: DataFrame, warehouse: Warehouse, checkpoint: str,
+                   writer: str = "first_seen", available_now: bool = True) -> StreamingQuery:
+    """Keep first-seen users as state: each batch's updated users go to ``UserFirstSeen``,
+    and those new to the dimension to ``UserDim``."""
     def load(updates: DataFrame, batch_id: int) -> None:
-        log.write(updates, writer, batch_id)
-        existing = user_dim.read(exclude=(writer, batch_id))
-        fresh = updates.join(existing.select("userId"), on="userId", how="left_anti")
-        user_dim.write(fresh, writer, batch_id)
-    return load
+        warehouse.load(writer, batch_id, lambda state: {
+            "UserFirstSeen": lambda: updates,
+            "UserDim": lambda: new_rows(updates, warehouse.read("UserDim", state), ["userId"])})
 
+    return run_batches(first_seen_state(stream), load, checkpoint, writer, available_now, mode="update")
 
-def run_first_seen(stream: DataFrame, log: BatchTable, user_dim: BatchTable, checkpoint: str,
-                   writer: str = "first_seen", available_now: bool = True) -> StreamingQuery:
-    """Start the stateful first-seen query in update mode."""
-    state = first_seen_state(stream)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        first_seen_load(log, user_dim, writer)(batch, batch_id)
-
-    query = (state.writeStream.outputMode("update").foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint).queryName(writer))
-    if available_now:
-        query = query.trigger(availableNow=True)
-    return query.start()
+#: Page views without repeats, each day's apart.
+DISTINCT_VIEWS = model.TableSpec("PageViews", model.PAGE_VIEW_EVENTS, tuple(model.PAGE_VIEW_EVENTS.fieldNames()),
+                                 f"floor(ts / {MS_PER_DAY})")
 
 
-def distinct_load(table: BatchTable, writer: str, ts: str = "ts") -> BatchLoad:
+def distinct_load(warehouse: Warehouse, writer: str, name: str = DISTINCT_VIEWS.name) -> BatchLoad:
     """Append the batch's rows that the table does not hold yet, repeats counted once.
 
-    A repeat has the same event time, so a batch is compared only with the
-    stored rows of the days it touches.  No row is dropped for being late.
+    A repeat has the same event time, so only the stored rows of the days that a
+    batch touches are read, and no row is dropped for being late.
     """
-    columns = table.schema.fieldNames()
+    columns = warehouse.specs[name].schema.fieldNames()
 
     def keyed(rows: DataFrame) -> DataFrame:
-        day = F.coalesce(F.floor(F.col(ts) / 86_400_000), F.lit(-1))
-        return rows.withColumns({"_day": day, "_row": F.sha2(F.to_json(F.struct(*columns)), 256)})
+        return rows.withColumn("_row", F.sha2(F.to_json(F.struct(*columns)), 256))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fresh = keyed(batch.select(*columns)).dropDuplicates(["_day", "_row"])
-        stored = keyed(table.read(exclude=(writer, batch_id)))
-        stored = stored.join(fresh.select("_day").distinct(), on="_day", how="left_semi").select("_day", "_row")
-        table.write(fresh.join(stored, on=["_day", "_row"], how="left_anti"), writer, batch_id)
+        def new(state: State) -> DataFrame:
+            fresh = keyed(batch.select(*columns)).dropDuplicates(["_row"])
+            stored = keyed(warehouse.read(name, state, near=batch)).select("_row")
+            return fresh.join(stored, on="_row", how="left_anti")
+        warehouse.load(writer, batch_id, lambda state: {name: lambda: new(state)})
     return load

@@ -14,8 +14,6 @@ backfill or a test runs.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,75 +22,53 @@ from .. import model
 from ..plans import star
 from ..sources.archive import archived_rows, write_topic_archive
 from ..sources.messages import decode_topic, quarantine
+from ..sources.warehouse import Warehouse
 from . import loaders as L
-from .tables import BatchTable
+from .listen_fact import kept, listen_changes
 
 #: Columns of the quarantine table.
-QUARANTINE = model.schema(("topic", model.S), ("partition", model.I), ("offset", model.L),
-                          ("timestamp", model.T.TimestampType()), ("value", model.B),
-                          ("reason", model.S))
-
-
-def together(loads: list[L.BatchLoad]) -> L.BatchLoad:
-    """Run several loads of one (cached) batch as concurrent Spark jobs.
-
-    The loads write different tables and read only their own, so they are
-    independent; running them at once keeps the cluster busy while a small
-    table's job waits on its output commit.
-    """
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with ThreadPoolExecutor(max_workers=len(loads)) as pool:
-            for future in [pool.submit(one, batch, batch_id) for one in loads]:
-                future.result()
-    return load
+QUARANTINE = model.TableSpec("Quarantine", model.schema(
+    ("topic", model.S), ("partition", model.I), ("offset", model.L), ("timestamp", model.T.TimestampType()),
+    ("value", model.B), ("reason", model.S)), ("topic", "partition", "offset"))
+MESSAGE_TABLES = (*model.WAREHOUSE_TABLES, QUARANTINE)
 
 
-class StarTables:
-    """The ten star tables plus the listen history, under one warehouse root."""
+PAGE_VIEW_BUILDERS = {
+    "LocationDim": star.location_dim, "DateDim": star.date_dim, "DateTimeDim": star.date_time_dim,
+    "EventDim": star.event_dim, "SessionDim": star.session_dim, "EventSessionBridge": star.event_session_bridge}
+LISTEN_BUILDERS = {"SongDim": star.song_dim, "UserDim": star.user_dim}
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self.tables = {spec.name: BatchTable(spark, root, spec.name, spec.schema)
-                       for spec in model.STAR_TABLES}
-        self.history = BatchTable(spark, root, "ListenHistory", L.LISTEN_HISTORY)
 
-    def __getitem__(self, name: str) -> BatchTable:
-        return self.tables[name]
+def page_view_load(warehouse: Warehouse, writer: str = "page_views") -> L.BatchLoad:
+    return L.dimension_load(warehouse, PAGE_VIEW_BUILDERS, writer)
 
 
-def page_view_load(t: StarTables, writer: str = "page_views") -> L.BatchLoad:
-    loads = [L.dimension_load(star.location_dim, t["LocationDim"], writer),
-             L.dimension_load(star.date_dim, t["DateDim"], writer),
-             L.dimension_load(star.date_time_dim, t["DateTimeDim"], writer),
-             L.dimension_load(star.event_dim, t["EventDim"], writer),
-             L.dimension_load(star.session_dim, t["SessionDim"], writer),
-             L.dimension_load(star.event_session_bridge, t["EventSessionBridge"], writer)]
-    return together(loads)
-
-
-def listen_load(t: StarTables, writer: str = "listens",
+def listen_load(warehouse: Warehouse, writer: str = "listens",
                 stored_sessions: DataFrame | None = None) -> L.BatchLoad:
-    loads = [L.dimension_load(star.song_dim, t["SongDim"], writer),
-             L.dimension_load(star.user_dim, t["UserDim"], writer),
-             L.event_fact_load(t.history, t["EventFact"], writer),
-             L.placeholder_load(t["SessionFact"], writer, stored_sessions)]
-    return together(loads)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with listen_changes(warehouse, batch) as changes:
+            warehouse.load(writer, batch_id, lambda state: {
+                **changes.fact_and_history(state), **L.new_members(warehouse, state, batch, LISTEN_BUILDERS),
+                "SessionFact": lambda: L.new_sessions(warehouse, state, batch, stored_sessions)})
+    return load
 
 
-def message_load(t: StarTables, bad: BatchTable, writer: str = "messages",
+def message_load(warehouse: Warehouse, writer: str = "messages",
                  stored_sessions: DataFrame | None = None) -> L.BatchLoad:
     """Load a batch of raw multi-topic messages: quarantine what cannot be
     loaded, decode the rest and load page views and listens into the star."""
-    page_views = page_view_load(t, writer=f"{writer}_page_views")
-    listens = listen_load(t, writer=f"{writer}_listens", stored_sessions=stored_sessions)
+    page_views = page_view_load(warehouse, writer=f"{writer}_page_views")
+    listens = listen_load(warehouse, writer=f"{writer}_listens", stored_sessions=stored_sessions)
     ids = ["topic", "partition", "offset"]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rejected = quarantine(batch)
-        bad.write(rejected, writer, batch_id)
-        good = batch.join(rejected.select(*ids), on=ids, how="left_anti")
-        page_views(decode_topic(good, "page_view_events"), batch_id)
-        listens(decode_topic(good, "listen_events"), batch_id)
+        with kept() as keep:
+            rejected = keep(quarantine(batch))
+            warehouse.load(writer, batch_id, lambda state: {"Quarantine": lambda: rejected})
+            good = batch.join(rejected.select(*ids), on=ids, how="left_anti")
+            # Six and eight tables are built from these, so each topic is parsed once.
+            page_views(keep(decode_topic(good, "page_view_events")), batch_id)
+            listens(keep(decode_topic(good, "listen_events")), batch_id)
     return load
 
 
@@ -100,10 +76,8 @@ def run_message_pipeline(messages: DataFrame, warehouse: str, checkpoints: str,
                          available_now: bool = False,
                          stored_sessions: DataFrame | None = None) -> StreamingQuery:
     """One query over the raw topic feed (read once) that keeps the star loaded."""
-    spark = messages.sparkSession
-    t = StarTables(spark, warehouse)
-    bad = BatchTable(spark, warehouse, "Quarantine", QUARANTINE)
-    return L.run_batches(messages, message_load(t, bad, stored_sessions=stored_sessions),
+    tables = Warehouse(messages.sparkSession, warehouse, MESSAGE_TABLES)
+    return L.run_batches(messages, message_load(tables, stored_sessions=stored_sessions),
                          f"{checkpoints}/messages", "messages", available_now=available_now)
 
 
@@ -111,12 +85,11 @@ def run_star_pipeline(page_views: DataFrame, listens: DataFrame, warehouse: str,
                       checkpoints: str, available_now: bool = False,
                       stored_sessions: DataFrame | None = None) -> list[StreamingQuery]:
     """Start the two queries that keep all ten star tables loaded."""
-    spark = page_views.sparkSession
-    t = StarTables(spark, warehouse)
+    tables = Warehouse(page_views.sparkSession, warehouse)
     return [
-        L.run_batches(page_views, page_view_load(t), f"{checkpoints}/page_views", "page_views",
+        L.run_batches(page_views, page_view_load(tables), f"{checkpoints}/page_views", "page_views",
                       available_now=available_now),
-        L.run_batches(listens, listen_load(t, stored_sessions=stored_sessions),
+        L.run_batches(listens, listen_load(tables, stored_sessions=stored_sessions),
                       f"{checkpoints}/listens", "listens", available_now=available_now),
     ]
 
@@ -143,12 +116,11 @@ def await_pipeline(spark: SparkSession, queries: list[StreamingQuery], drain: bo
 
 
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Rows per star table, as loaded (the latest row per listen for EventFact)."""
-    t = StarTables(spark, warehouse)
-    frames = []
+    """Rows per star table (the latest row per listen for EventFact)."""
+    tables = Warehouse(spark, warehouse)
+    state, frames = tables.state(), []
     for spec in model.STAR_TABLES:
-        rows = t[spec.name].latest(["sessionId", "itemInSession"]) if spec.name == "EventFact" \
-            else t[spec.name].read()
+        rows = tables.current(spec.name, state) if spec.name == "EventFact" else tables.read(spec.name, state)
         frames.append(rows.agg(F.count(F.lit(1)).alias("rows"))
                           .select(F.lit(spec.name).alias("table_name"), "rows"))
     out = frames[0]
@@ -163,83 +135,72 @@ def _drain(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def stream_dimension(spark: SparkSession, source: str, schema, builder, table_spec: model.TableSpec,
-                     work: str, writer: str = "stream") -> DataFrame:
-    """Load one dimension from event files until drained; return the table."""
-    table = BatchTable(spark, f"{work}/warehouse", table_spec.name, table_spec.schema)
-    query = L.run_batches(L.file_stream(spark, source, schema),
-                          L.dimension_load(builder, table, writer), f"{work}/checkpoint", writer)
-    _drain(query)
-    return table.read()
+def stream_dimension(spark: SparkSession, source: str, schema, builder, name: str,
+                     work: str, on_written=None) -> DataFrame:
+    """Load one dimension from event files until drained, restartable; return the table."""
+    tables = Warehouse(spark, f"{work}/warehouse", [model.STAR[name]])
+    _drain(L.run_batches(L.file_stream(spark, source, schema), L.dimension_load(tables, {name: builder}, "stream"),
+                         f"{work}/checkpoint", "stream", on_written=on_written))
+    return tables.read(name)
 
 
 def stream_song_dim(spark: SparkSession, source: str, work: str) -> DataFrame:
     """SongDim from listen files: each distinct song once across batches."""
     return stream_dimension(spark, source, model.LISTEN_EVENTS, star.song_dim,
-                            model.STAR["SongDim"], work)
+                            "SongDim", work)
 
 
 def stream_location_dim(spark: SparkSession, source: str, work: str) -> DataFrame:
     """LocationDim from page-view files: each place once across batches and restarts."""
     return stream_dimension(spark, source, model.PAGE_VIEW_EVENTS, star.location_dim,
-                            model.STAR["LocationDim"], work)
+                            "LocationDim", work)
 
 
 def stream_date_time_dim(spark: SparkSession, source: str, work: str) -> DataFrame:
     """DateTimeDim from page-view files: each observed second once."""
     return stream_dimension(spark, source, model.PAGE_VIEW_EVENTS, star.date_time_dim,
-                            model.STAR["DateTimeDim"], work)
+                            "DateTimeDim", work)
 
 
 def stream_bridge(spark: SparkSession, source: str, work: str, on_written=None) -> DataFrame:
     """EventSessionBridge from page-view files, restartable from ``work``'s checkpoint."""
-    spec = model.STAR["EventSessionBridge"]
-    table = BatchTable(spark, f"{work}/warehouse", spec.name, spec.schema)
-    query = L.run_batches(L.file_stream(spark, source, model.PAGE_VIEW_EVENTS),
-                          L.dimension_load(star.event_session_bridge, table, "bridge"),
-                          f"{work}/checkpoint", "bridge", on_written=on_written)
-    _drain(query)
-    return table.read()
+    return stream_dimension(spark, source, model.PAGE_VIEW_EVENTS, star.event_session_bridge,
+                            "EventSessionBridge", work, on_written)
 
 
 def stream_event_fact(spark: SparkSession, source: str, work: str) -> DataFrame:
     """EventFact from listen files, windows spanning each user's whole history;
     returns the latest row per listen."""
-    t_hist = BatchTable(spark, f"{work}/warehouse", "ListenHistory", L.LISTEN_HISTORY)
-    t_fact = BatchTable(spark, f"{work}/warehouse", "EventFact", model.EVENT_FACT)
-    query = L.run_batches(L.file_stream(spark, source, model.LISTEN_EVENTS),
-                          L.event_fact_load(t_hist, t_fact, "event_fact"),
-                          f"{work}/checkpoint", "event_fact")
-    _drain(query)
-    return t_fact.latest(["sessionId", "itemInSession"])
+    tables = Warehouse(spark, f"{work}/warehouse")
+    _drain(L.run_batches(L.file_stream(spark, source, model.LISTEN_EVENTS), L.event_fact_load(tables, "event_fact"),
+                         f"{work}/checkpoint", "event_fact"))
+    return tables.current("EventFact")
 
 
 def stream_user_first_seen(spark: SparkSession, source: str, work: str) -> DataFrame:
     """First-seen user state from listen files; returns the final state."""
-    log = BatchTable(spark, f"{work}/warehouse", "UserFirstSeen", model.USER_DIM)
-    dim = BatchTable(spark, f"{work}/warehouse", "UserDim", model.USER_DIM)
-    _drain(L.run_first_seen(L.file_stream(spark, source, model.LISTEN_EVENTS), log, dim,
-                            f"{work}/checkpoint"))
-    return log.latest(["userId"])
+    seen = model.TableSpec("UserFirstSeen", model.USER_DIM, ("userId",))
+    tables = Warehouse(spark, f"{work}/warehouse", [seen, model.STAR["UserDim"]])
+    _drain(L.run_first_seen(L.file_stream(spark, source, model.LISTEN_EVENTS), tables, f"{work}/checkpoint"))
+    return tables.current("UserFirstSeen")
 
 
 def stream_session_placeholders(spark: SparkSession, source: str, work: str,
                                 stored: DataFrame | None = None) -> DataFrame:
     """SessionFact placeholders from listen files, skipping sessions already stored."""
-    spec = model.STAR["SessionFact"]
-    table = BatchTable(spark, f"{work}/warehouse", spec.name, spec.schema)
+    tables = Warehouse(spark, f"{work}/warehouse", [model.STAR["SessionFact"]])
     _drain(L.run_batches(L.file_stream(spark, source, model.LISTEN_EVENTS),
-                         L.placeholder_load(table, "placeholders", stored),
+                         L.placeholder_load(tables, "placeholders", stored),
                          f"{work}/checkpoint", "placeholders"))
-    return table.read()
+    return tables.read("SessionFact").select(*model.SESSION_VERSIONS.fieldNames())
 
 
 def stream_dedupe(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Page views without repeats; a late row that repeats none is kept."""
-    table = BatchTable(spark, f"{work}/warehouse", "PageViews", model.PAGE_VIEW_EVENTS)
+    tables = Warehouse(spark, f"{work}/warehouse", [L.DISTINCT_VIEWS])
     _drain(L.run_batches(L.file_stream(spark, source, model.PAGE_VIEW_EVENTS),
-                         L.distinct_load(table, "page_views"), f"{work}/checkpoint", "page_views"))
-    return table.read()
+                         L.distinct_load(tables, "page_views"), f"{work}/checkpoint", "page_views"))
+    return tables.read("PageViews")
 
 
 def stream_star_load(spark: SparkSession, page_view_source: str, listen_source: str, work: str,
@@ -261,7 +222,7 @@ def stream_message_load(spark: SparkSession, source: str, work: str,
     query = run_message_pipeline(messages, f"{work}/warehouse", f"{work}/checkpoints",
                                  available_now=True, stored_sessions=stored_sessions)
     _drain(query)
-    bad = BatchTable(spark, f"{work}/warehouse", "Quarantine", QUARANTINE).read()
+    bad = Warehouse(spark, f"{work}/warehouse", MESSAGE_TABLES).read("Quarantine")
     quarantined = bad.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("Quarantine").alias("table_name"), "rows")
     return table_counts(spark, f"{work}/warehouse").unionByName(quarantined)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("page_view_events", "listen_events", "auth_events", "status_change_events",
-          "topic_messages", "user_dim_store", "session_fact_store", "event_fact_store")
+          "topic_messages", "user_dim_store", "session_fact_store", "event_fact_store", "event_arrivals")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -5,18 +5,20 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.jobs.common import listens, page_views
 from encore.jobs.io_jobs import load_csv_table
 from encore.jobs.warehouse_jobs import refresh_warehouse_sessions
-from encore.model import PAGE_VIEW_EVENTS, TOPIC_MESSAGES
+from encore.model import LISTEN_EVENTS, PAGE_VIEW_EVENTS, TOPIC_MESSAGES
 from encore.plans import star
 from encore.plans.profiling import sample_rows
+from encore.plans.refresh import session_measures
 from encore.sources import messages as M
 from encore.sources.archive import archive_topics, archived_rows, write_topic_archive
+from encore.sources.warehouse import Warehouse
 from encore.streaming import loaders as L
 from encore.streaming import pipeline as P
-from encore.streaming.tables import BatchTable
 
 
 def rows(df):
@@ -30,23 +32,23 @@ def test_late_rows_stay_and_repeats_go(spark, tmp_path):
     def view(ts, item):
         return tuple({"ts": ts, "sessionId": 1, "itemInSession": item}.get(name) for name in names)
 
-    table = BatchTable(spark, str(tmp_path), "PageViews", PAGE_VIEW_EVENTS)
-    load = L.distinct_load(table, "views")
+    tables = Warehouse(spark, str(tmp_path), [L.DISTINCT_VIEWS])
+    load = L.distinct_load(tables, "views")
     load(spark.createDataFrame([view(50 * hour, 5), view(50 * hour, 5), view(51 * hour, 6)], PAGE_VIEW_EVENTS), 0)
     late = spark.createDataFrame([view(20 * hour, 1), view(50 * hour, 5), view(None, 2)], PAGE_VIEW_EVENTS)
     load(late, 1)
     load(late, 1)  # the same batch again, as after a stop before its commit
     load(late, 2)
-    assert sorted(r.itemInSession for r in table.read().collect()) == [1, 2, 5, 6]
+    assert sorted(r.itemInSession for r in tables.read("PageViews").collect()) == [1, 2, 5, 6]
 
 
 def test_backfill_then_stream_equals_one_build(spark, data_dir, tmp_path):
     events = listens(spark, os.path.join(data_dir, "odd"))
     early, late = events.where("ts < 1622505600000"), events.where("ts >= 1622505600000 OR ts IS NULL")
-    tables = P.StarTables(spark, str(tmp_path))
-    L.event_fact_load(tables.history, tables["EventFact"], "backfill")(late, 7)
-    L.event_fact_load(tables.history, tables["EventFact"], "stream")(early, 0)
-    found = tables["EventFact"].latest(["sessionId", "itemInSession"])
+    tables = Warehouse(spark, str(tmp_path))
+    L.event_fact_load(tables, "backfill")(late, 7)
+    L.event_fact_load(tables, "stream")(early, 0)
+    found = tables.current("EventFact")
     assert rows(found) == rows(star.event_fact(events).select(*found.columns))
 
 
@@ -56,7 +58,7 @@ def test_incremental_refresh_sees_late_page_views(spark, data_dir, tmp_path):
     runs = []
     for incremental in (False, True):
         folder = str(tmp_path / str(incremental))
-        tables = P.StarTables(spark, folder)
+        tables = Warehouse(spark, folder)
         P.listen_load(tables)(listens(spark, base), 0)
         P.page_view_load(tables)(views.where("sessionId % 2 = 0"), 0)
         refresh_warehouse_sessions(spark, folder, as_of=10**13, run_id=1)
@@ -114,3 +116,70 @@ def test_pipeline_outlives_other_queries(spark, tmp_path):
     Timer(4, stop).start()
     P.await_pipeline(spark, [running])
     assert stopped == [True]
+
+
+def listen(user, ts, item, session=1, artist="a", lat=1.0):
+    known = {"userId": user, "ts": ts, "itemInSession": item, "sessionId": session, "artist": artist, "lat": lat,
+             "lon": 1.0, "duration": 40.0}
+    return tuple(known.get(name) for name in LISTEN_EVENTS.fieldNames())
+
+
+def test_fact_rows_are_written_only_where_they_change(spark, tmp_path):
+    day = 86_400_000
+    tables = Warehouse(spark, str(tmp_path))
+    load = L.event_fact_load(tables, "listens")
+    batches = [
+        ([listen(1, day * at, at) for at in range(1, 400, 20)], 20),  # a listen every 20 days
+        ([listen(1, day * 150, 900)], 2),                             # a new one changes the gap before it
+        ([listen(1, day * 150, 900), listen(2, day, 5, session=2)], 1),   # a repeat changes nothing
+        ([listen(2, day * 149, 900)], 3),      # an earlier copy moves to another user: both users' gaps change
+    ]
+    every = []
+    for number, (rows_, written) in enumerate(batches):
+        before = tables.state()
+        load(spark.createDataFrame(rows_, LISTEN_EVENTS), number)
+        assert tables.read("EventFact", since=before.version).count() == written
+        every += rows_
+    fact = tables.current("EventFact")
+    assert rows(fact) == rows(star.event_fact(spark.createDataFrame(every, LISTEN_EVENTS)).select(*fact.columns))
+
+
+def test_compaction_with_failures_and_loads_in_between(spark, tmp_path):
+    tables = Warehouse(spark, str(tmp_path))
+    load = L.dimension_load(tables, {"SongDim": star.song_dim}, "songs")
+    for number in range(3):
+        load(spark.createDataFrame([listen(1, 5, 1, artist=f"a{number}")], LISTEN_EVENTS), number)
+    before = tables.state()
+    stored = rows(tables.read("SongDim"))
+    with pytest.raises(Exception):
+        tables.compact("SongDim", rows=tables.read("SongDim").withColumn("artist", F.raise_error(F.lit("stopped"))))
+    assert rows(tables.read("SongDim")) == stored
+    load(spark.createDataFrame([listen(1, 5, 1, artist="late")], LISTEN_EVENTS), 3)
+    assert tables.compact("SongDim", before)[1] == 1   # what came since is left alone
+    assert len(rows(tables.read("SongDim"))) == 4
+    load(spark.createDataFrame([listen(1, 5, 1, artist="a1")], LISTEN_EVENTS), 4)
+    assert tables.compact("SongDim")[1] == 1 and len(rows(tables.read("SongDim"))) == 4
+
+
+def test_load_during_a_refresh_is_found_by_the_next(spark, data_dir, tmp_path, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    heard = listens(spark, base)
+    folder = str(tmp_path)
+    tables = Warehouse(spark, folder)
+    P.page_view_load(tables)(page_views(spark, base), 0)
+    P.listen_load(tables)(heard.where("sessionId % 2 = 0"), 0)
+    store, pending = Warehouse._store, [heard.where("sessionId % 2 = 1")]
+
+    def load_meanwhile(self, *args):
+        folder = store(self, *args)
+        if pending:
+            P.listen_load(tables)(pending.pop(), 1)
+        return folder
+
+    monkeypatch.setattr(Warehouse, "_store", load_meanwhile)
+    refresh_warehouse_sessions(spark, folder, 10**13, 1, incremental=True)
+    monkeypatch.undo()
+    after = refresh_warehouse_sessions(spark, folder, 10**13 + 1, 2, incremental=True)
+    found = after.where("is_record_valid = 1").select("userId", "sessionId", "session_start_ts", "session_duration")
+    known = session_measures(heard, page_views(spark, base)).select(*found.columns)
+    assert known.exceptAll(found).count() == 0

@@ -13,33 +13,30 @@ from encore.model import LISTEN_EVENTS, STAR, STAR_TABLES, TOPIC_MESSAGES, USER_
 from encore.operators.columns import conform, find_events, normalize_extract, snake_case
 from encore.plans import star
 from encore.sources import messages as M
-from encore.sources.tables import create_tables, read_table
+from encore.sources.warehouse import Warehouse
 from encore.streaming import loaders as L
-from encore.streaming.pipeline import StarTables, listen_load, page_view_load
-from encore.streaming.tables import BatchTable
+from encore.streaming.pipeline import listen_load, page_view_load
 
 
 def test_create_tables_leaves_existing_tables_alone(spark, tmp_path):
-    root = str(tmp_path / "wh")
-    create_tables(spark, root)
-    spark.createDataFrame([("a", "s", 1)], STAR["SongDim"].schema).write.mode("overwrite").parquet(
-        f"{root}/SongDim.parquet")
-    create_tables(spark, root)
-    assert read_table(spark, root, "SongDim").count() == 1
+    song = spark.createDataFrame([("a", "s", 1)], STAR["SongDim"].schema)
+    Warehouse(spark, str(tmp_path)).load("test", 0, lambda state: {"SongDim": lambda: song})
+    again = Warehouse(spark, str(tmp_path))
+    assert again.read("SongDim").count() == 1
     for spec in STAR_TABLES:
-        assert read_table(spark, root, spec.name).schema == spec.schema
+        assert again.read(spec.name).schema == spec.schema
 
 
 def test_replayed_batch_writes_once(spark, data_dir, tmp_path):
     pv = page_views(spark, os.path.join(data_dir, "odd"))
-    table = BatchTable(spark, str(tmp_path), "EventSessionBridge", STAR["EventSessionBridge"].schema)
-    load = L.dimension_load(star.event_session_bridge, table, "w")
+    tables = Warehouse(spark, str(tmp_path))
+    load = L.dimension_load(tables, {"EventSessionBridge": star.event_session_bridge}, "w")
     load(pv, 0)
-    once = sorted(map(tuple, table.read().collect()))
+    once = sorted(map(tuple, tables.read("EventSessionBridge").collect()))
     load(pv, 0)                                    # the same batch again, after a crash
-    assert sorted(map(tuple, table.read().collect())) == once
+    assert sorted(map(tuple, tables.read("EventSessionBridge").collect())) == once
     load(pv, 1)                                    # a new batch with the same rows adds nothing
-    assert sorted(map(tuple, table.read().collect())) == once
+    assert sorted(map(tuple, tables.read("EventSessionBridge").collect())) == once
     assert len(once) == star.event_session_bridge(pv).count()
 
 
@@ -47,12 +44,13 @@ def test_full_load_keeps_keys_unique(spark, data_dir, tmp_path):
     base = os.path.join(data_dir, "odd")
     counts = {r.table_name: r.rows for r in load_warehouse(spark, base, str(tmp_path / "wh"), 1).collect()}
     assert counts["EventFact"] == star.event_fact(listens(spark, base)).count()
+    tables = Warehouse(spark, str(tmp_path / "wh"))
     for spec in STAR_TABLES:
         if spec.name in ("EventFact", "SessionFact"):
             continue
-        rows = spark.read.schema(spec.schema).parquet(str(tmp_path / "wh" / spec.name))
+        rows = tables.read(spec.name)
         assert rows.count() == rows.select(*spec.key).distinct().count(), spec.name
-    songs = spark.read.parquet(str(tmp_path / "wh" / "SongDim")).select("SongSK")
+    songs = tables.read("SongDim").select("SongSK")
     facts = star.event_fact(listens(spark, base)).select("SongSK")
     assert facts.join(songs, "SongSK", "left_anti").count() == 0
 
@@ -117,8 +115,8 @@ def test_incremental_refresh_equals_full_refresh(spark, data_dir, tmp_path):
     runs = {}
     for mode in ("full", "incremental"):
         wh = str(tmp_path / mode)
-        t = StarTables(spark, wh)
-        page_view_load(t, writer="batch")(pv, 1)
+        t = Warehouse(spark, wh)
+        page_view_load(t, writer="batch_views")(pv, 1)
         listen_load(t, writer="batch")(early, 1)
         refresh_warehouse_sessions(spark, wh, as_of=10 ** 13, run_id=1)
         listen_load(t, writer="batch")(late, 2)
