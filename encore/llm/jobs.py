@@ -85,7 +85,7 @@ def toxicity_job(spark: SparkSession, base: str) -> DataFrame:
     docs = table(spark, base, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = table(spark, base, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.train(toxicity.labelled_texts(docs, labels.where(~held_out)))
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -202,6 +202,18 @@ def fit(texts: list[str | None], toxic: list[int], most_landmarks: int = 64) ->
     return ToxicityModel(strings, mapping @ weights, float(bias))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 1_000) -> DataFrame:
+    """The texts of at most ``sample`` documents of each label (0 and 1), to train on.
+
+    They are chosen from ``labels`` alone, by a hash of ``doc_id``, and only their ids are
+    sent to where the documents are read, so no other text moves.
+    """
+    named = labels.select("doc_id", F.col(f"`{label}`").alias(label)).where("doc_id IS NOT NULL")
+    chosen = [named.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+              for value in (0, 1)]
+    return docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", sample: int = 1_000,
           longest: int = 20_000) -> ToxicityModel:
     """Fit a model on at most ``sample`` texts of each label, of up to ``longest`` characters.
