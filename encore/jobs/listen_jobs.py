@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from ..functions import sqltext as q
 from ..functions.keys import with_keys
 from ..functions.time import calendar_parts, event_time
+from ..model import LISTEN_VERSION_STORE, LISTEN_VERSIONS
 from ..operators.columns import normalize_extract
 from ..operators.filters import current_rows, identified_events, timed_listens, with_time
 from ..operators.versioning import classify_against_stored, version_by_time, versions_as_of
 from ..plans import star
 from ..plans.refresh import refresh_session_fact
+from ..session import scratch_path
+from ..sources.warehouse import State, Warehouse
 from .common import listens, load, page_views
 from .star_jobs import FACT_LISTENS
 
@@ -241,15 +244,30 @@ FROM ch
 """
 
 
+def add_listen_versions(tables: Warehouse, incoming: DataFrame, run_id: int) -> None:
+    """Add what ``incoming`` changes in the stored listen versions, without rewriting others.
+
+    A listen seen for the first time, or with a time not stored yet, gets a version; the
+    one before it gets a closed copy, which readers take instead. The same rows again add nothing.
+    """
+    key, columns = ["sessionId", "itemInSession"], LISTEN_VERSIONS.fieldNames()
+
+    def changes(state: State) -> DataFrame:
+        touched = tables.current("ListenVersions", state).join(incoming.select(*key).distinct(), key, "left_semi")
+        chained = version_by_time(touched, incoming, key, "timestamp", ["userId", "level", "duration"])
+        return chained.select(*columns).subtract(touched.select(*columns))
+
+    tables.load("listen_versions", run_id, lambda state: {"ListenVersions": lambda: changes(state)})
+
+
 def event_fact_scd2_job(spark: SparkSession, base: str) -> DataFrame:
-    """Full listen version history: stored versions plus re-delivered and unseen listens."""
+    """Listen versions after the stored ones were taken over and the listens added."""
     incoming = timed_listens(with_time(listens(spark, base))).select(
         "userId", "sessionId", "itemInSession", F.col("ts").alias("timestamp"), "level", "duration")
-    stored = load(spark, base, "event_fact_store")
-    out = version_by_time(stored, incoming, ["sessionId", "itemInSession"], "timestamp",
-                          ["userId", "level", "duration"])
-    return out.select("userId", "sessionId", "itemInSession", "timestamp", "level", "duration",
-                      "record_valid_from", "record_valid_to", "is_record_valid")
+    tables = Warehouse(spark, scratch_path(spark, "listen-versions"), [LISTEN_VERSION_STORE])
+    add_listen_versions(tables, load(spark, base, "event_fact_store"), 0)
+    add_listen_versions(tables, incoming, 1)
+    return tables.current("ListenVersions")
 
 
 EVENT_FACT_SCD2_SQL = """

@@ -145,3 +145,9 @@ LISTEN_PERIODS = TableSpec("ListenPeriods", schema(("userId", L), ("period", L),
 
 #: All that a warehouse holds: the star, and what its loaders look up.
 WAREHOUSE_TABLES = (*STAR_TABLES, LISTEN_HISTORY, LISTEN_PLACES, LISTEN_PERIODS)
+
+#: Every version of each listen, by event time.
+LISTEN_VERSION_STORE = TableSpec("ListenVersions", LISTEN_VERSIONS, ("sessionId", "itemInSession", "timestamp"))
+
+#: Messages handed to a topic, where no broker takes them.
+OUTBOX = TableSpec("Outbox", schema(("topic", S), ("key", B), ("value", B)), ())
