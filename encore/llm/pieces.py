@@ -13,7 +13,6 @@ from __future__ import annotations
 import codecs
 import hashlib
 import re
-import weakref
 from array import array
 from functools import lru_cache
 from itertools import groupby
@@ -210,8 +209,6 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text",
                    hashlib.sha256(decoded.encode("utf-8", "replace")).hexdigest())
             return (np.frombuffer(data, "<i4"), *row) if with_ids else row
 
-        # Between tasks a worker keeps its encoded words only: with those, few pairs are checked again.
-        weakref.finalize(work, tokens.pairs.clear)
         return work
 
     fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
