@@ -2,7 +2,8 @@
 
 MinHash bands over overlapping windows of words retrieve the notices that may
 occur in a text; the exact share of their shingles then decides. All steps are
-DataFrame expressions.
+DataFrame expressions. Texts without any of the shingles that a notice cannot do
+without are passed over before the bands are computed; that loses no match.
 
 A window has 12 shingles and starts every 6, so it shares at least 4 of them with
 each notice here that the text holds. Each of the 12 bands then agrees with a
@@ -80,9 +81,13 @@ TEXTS = (
 STEP, BANDS = 6, 12
 
 
+#: What separates words.
+NO_WORD = r"[^\p{L}\p{N}]+"
+
+
 def shingles(text: Column) -> Column:
     """Hashes of all pairs of neighbouring words, in order; words are runs of letters and digits."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    words = F.filter(F.split(F.lower(text), NO_WORD), lambda word: word != "")
     return F.transform(F.array(words), lambda w: F.transform(
         F.when(F.size(w) > 1, F.sequence(F.lit(0), F.size(w) - 2)).otherwise(F.array().cast("array<int>")),
         lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1))))[0]
@@ -102,6 +107,25 @@ def bands(hashes: Column) -> Column:
     return F.when(F.size(hashes) > 0, F.flatten(F.array(*[band(n) for n in range(BANDS)])))
 
 
+def telling_shingles(spark: SparkSession, notices: list[tuple[str, str]], least: float) -> list[int]:
+    """Shingles of which each text that holds a notice has at least one.
+
+    A text may lack some of a notice's shingles, so one more than that are taken from
+    each notice: those of the longest words, which other texts rarely have.
+    """
+    rows = spark.createDataFrame(notices, "license string, notice string")
+    words = F.filter(F.split(F.lower("notice"), NO_WORD), lambda word: word != "")
+    pairs = rows.select(F.monotonically_increasing_id().alias("at"), shingles(F.col("notice")).alias("own"),
+                        words.alias("words")).select("at", F.posexplode("own").alias("i", "shingle"), "words")
+    letters = F.length(F.get("words", F.col("i"))) + F.length(F.get("words", F.col("i") + 1))
+    sized = pairs.groupBy("at", "shingle").agg(F.max(letters).alias("letters"))
+    ranked = sized.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("letters", "shingle")), asc=False).alias("own"))
+    # The margin keeps rounding of the product from taking one shingle too few.
+    missing = F.size("own") - F.ceil(F.size("own") * F.lit(least) - 1e-9).cast("int")
+    chosen = ranked.select(F.explode(F.slice("own", F.lit(1), missing + 1)).alias("one"))
+    return [row[0] for row in chosen.select("one.shingle").distinct().collect()]
+
+
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     rows = spark.createDataFrame(notices, "license string, notice string").select(
         "license", shingles(F.col("notice")).alias("own"))
@@ -126,14 +150,17 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, text:
     rows give repeated matches. ``notices`` maps names to texts of two words or
     more, as many as fit into a query; without it, those of ``NOTICES`` and ``TEXTS`` count.
     """
-    table = notice_table(docs.sparkSession, [*NOTICES.items(), *TEXTS] if notices is None else [*notices.items()])
+    listed = [*NOTICES.items(), *TEXTS] if notices is None else [*notices.items()]
+    table = notice_table(docs.sparkSession, listed)
+    telling = telling_shingles(docs.sparkSession, listed, least)
     keys = table.select(F.explode("keys").alias("key")).distinct().collect()
     known = F.array(*[F.lit(row["key"]) for row in keys]).cast("array<bigint>")
     kept = [c for c in docs.columns if c != text and c.lower() not in ("license", "containment", "first_word")]
     names = [F.col(f"`{c}`") for c in kept]
     rows = docs.select(*names, shingles(F.col(f"`{text}`")).alias("__all"))
     # The row number also keeps Spark from moving the filter, and with it the bands, before this step.
-    rows = rows.select("*", F.array_intersect(bands(F.col("__all")), known).alias("__keys"),
+    possible = F.exists("__all", lambda shingle: shingle.isin(telling))
+    rows = rows.select("*", F.when(possible, F.array_intersect(bands(F.col("__all")), known)).alias("__keys"),
                        F.monotonically_increasing_id().alias("__row")).where(F.size("__keys") > 0)
     near = rows.join(F.broadcast(table), F.arrays_overlap("__keys", "keys")).drop("__keys", "keys")
     places = F.filter(F.sequence(F.lit(1), F.size("__all")),
