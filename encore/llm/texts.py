@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from ..session import scratch_path
 
-#: Rows that are Python objects at a time; the rest of a batch stays in Arrow's compact form.
+#: Rows that are Python objects at a time, and rows in a batch of results; the other rows that came
+#: with them stay in Arrow's compact form.
 ROWS_AT_ONCE = 256
 
 
@@ -31,22 +32,17 @@ def text_function(build: Callable[[], Callable[..., tuple]],
         return pa.StructArray.from_arrays(
             [pa.array(part, kind) for part, kind in zip(parts, types)], struct.names)
 
-    def apply(work: Callable[..., tuple], columns: tuple[pa.Array, ...]) -> pa.Array:
-        parts = [pack([])]
-        for start in range(0, len(columns[0]), ROWS_AT_ONCE):
-            rows = zip(*[c.slice(start, ROWS_AT_ONCE).to_pylist() for c in columns])
-            parts.append(pack([work(*row) for row in rows]))
-        return pa.concat_arrays(parts)
-
-    def of_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = build()
-        for batch in batches:
-            yield apply(work, (batch,))
-
     def of_many(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         work = build()
         for columns in batches:
-            yield apply(work, columns)
+            for start in range(0, len(columns[0]), ROWS_AT_ONCE):
+                rows = zip(*[c.slice(start, ROWS_AT_ONCE).to_pylist() for c in columns])
+                yield pack([work(*row) for row in rows])
+        # The worker lives on after the task: what Arrow has freed goes back to the system.
+        pa.default_memory_pool().release_unused()
+
+    def of_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return of_many((batch,) for batch in batches)
 
     of_one.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     of_many.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
