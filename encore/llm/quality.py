@@ -15,11 +15,11 @@ from .texts import saved
 SPACES = " \t\n\x0b\f\r"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
-#: Measures that speak against a text when high, and the least limit for each:
+#: Measures that speak against a text when high, and the least spread for each:
 #: where nearly all texts of a group are alike, small differences mean nothing.
-LEAST_LIMITS = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.3, "word_length": 14.0}
+LEAST_SPREADS = {"symbol_share": 0.01, "dup_line_share": 0.06, "repeat_share": 0.06, "word_length": 0.1}
 
-#: A limit lies so many times the distance from the 5th percentile to the median above the median.
+#: A limit lies so many spreads above the median; the spread goes from the 5th percentile to the median.
 SPREADS = 6.0
 
 #: Groups with fewer documents take the limits of their language, or those of all documents.
@@ -35,7 +35,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     words that occur twice or more in the text, and the shares that ``judge``
     compares. A null text counts as an empty one; all its measures are 0.
     """
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *LEAST_LIMITS)
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *LEAST_SPREADS)
     rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in names],
                        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("__text"))
     rows = rows.withColumns({
@@ -96,13 +96,13 @@ def limits(measured: DataFrame, lang: str = "lang", source: str = "source") -> D
     a source that holds much of the corpus costs no more than its share.
     """
     keyed = measured.select(F.coalesce(F.col(f"`{lang}`"), F.lit("")).alias("__lang"),
-                            F.coalesce(F.col(f"`{source}`"), F.lit("")).alias("__source"), *LEAST_LIMITS)
-    names = list(LEAST_LIMITS)
+                            F.coalesce(F.col(f"`{source}`"), F.lit("")).alias("__source"), *LEAST_SPREADS)
+    names = list(LEAST_SPREADS)
     sketches = saved(keyed.rollup("__lang", "__source").agg(
         F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level"),
         *[F.percentile_approx(name, [0.05, 0.5], 1000).alias(name) for name in names]), "sketches")
-    bounds = [F.greatest(F.lit(least), F.col(name)[1] + SPREADS * (F.col(name)[1] - F.col(name)[0])).alias(name)
-              for name, least in LEAST_LIMITS.items()]
+    bounds = [(F.col(name)[1] + SPREADS * F.greatest(F.lit(least), F.col(name)[1] - F.col(name)[0])).alias(name)
+              for name, least in LEAST_SPREADS.items()]
     enough = (F.col("n") >= LEAST_GROUP) | (F.col("level") == 3)
     packed = sketches.select("__lang", "__source", "level", F.when(enough, F.struct(*bounds)).alias("own"))
     groups = packed.where("level = 0").drop("level")
@@ -118,17 +118,17 @@ def judge(measured: DataFrame, lang: str = "lang", source: str = "source",
     """The result of ``measure`` with ``base_failed`` and ``kept`` for each document.
 
     ``base_failed`` texts have fewer than ``least_words`` words, or more than the
-    share ``most_repeated`` of them in repeated windows. Of the rest, those with
-    no measure above the limit of their language and source are kept. A null
-    language or source is a group of its own. ``measured`` is read twice, so
+    share ``most_repeated`` of them in repeated windows. The rest sets the limits of
+    each language and source, and those with no measure above them are kept. A null
+    language or source counts as an empty one. ``measured`` is read twice, so
     save it first.
     """
-    known = saved(limits(measured, lang, source), "limits")
+    failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    known = saved(limits(measured.where(~failed), lang, source), "limits")
     key = (F.coalesce(measured[f"`{lang}`"], F.lit("")) == known["__lang"]) \
         & (F.coalesce(measured[f"`{source}`"], F.lit("")) == known["__source"])
-    failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     high = F.lit(False)
-    for name in LEAST_LIMITS:
+    for name in LEAST_SPREADS:
         high = high | (F.col(name) > F.col(f"__{name}"))
     rows = measured.drop("base_failed", "kept").join(known, key, "left")
     return rows.withColumns({"base_failed": failed, "kept": ~failed & ~F.coalesce(high, F.lit(False))}).drop(
