@@ -5,14 +5,15 @@ earlier document. Sorting all suffixes of a corpus would move many times its
 size, so only places around shared anchors are sorted: an anchor is a string of
 20 bytes with the lowest hash of some 50-byte string around it, and equal
 50-byte strings have equal anchors. Around shared anchors, places are put into
-buckets by their first 8 bytes. The bucket of a place and that of a later one
-together give the bucket of a longer string, which serves the next step in turn,
-until sorting the buckets brings equal 50-byte strings together.
+buckets by their first 8 bytes. Sorting places by their bucket and that of a later
+place gives the buckets of longer strings, which serve the next step in turn, until
+only equal 50-byte strings share a bucket.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +76,11 @@ def encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace")
 
 
+def mark(data: bytes) -> int:
+    """What is added to places in a text, so that rows with one id and several texts stay apart."""
+    return (zlib.crc32(data) >> 1) << 32
+
+
 def anchor_blocks(groups: int):
     """Sends the anchors of each batch of (id, text) to ``groups`` groups by their hash.
 
@@ -84,7 +90,11 @@ def anchor_blocks(groups: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            found = [anchors(encoded(text)) for text in batch.column(1).to_pylist()]
+            found = []
+            for text in batch.column(1).to_pylist():
+                data = encoded(text)
+                own, at = anchors(data)
+                found.append((own, at + np.int64(mark(data))))
             if not found:
                 continue
             hashes = np.concatenate([h for h, _ in found])
@@ -110,10 +120,10 @@ def anchor_blocks(groups: int):
 
 
 def shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
-    """The places of a group's anchors that occur in two documents, packed for each document."""
+    """The places of a group's anchors that occur in two documents."""
     hashes = np.frombuffer(b"".join(group["hashes"]), np.uint64)
     owners = np.frombuffer(b"".join(group["owners"]), np.int64)
-    places = np.frombuffer(b"".join(group["places"]), np.int32)
+    places = np.frombuffer(b"".join(group["places"]), np.int64)
     known = np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own) // 8).astype(bool)
                             for bits, own in zip(group["shared"], group["owners"])])
     if group["group"].iloc[0] >= 0:
@@ -123,10 +133,7 @@ def shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
         several = owners[order[starts]] != owners[order[starts + sizes - 1]]
         known = known.copy()
         known[order[np.repeat(several, sizes)]] = True
-    order = np.flatnonzero(known)
-    order = order[np.argsort(owners[order], kind="stable")]
-    ids, starts = np.unique(owners[order], return_index=True)
-    return pd.DataFrame({"id": ids, "places": [p.tobytes() for p in np.split(places[order], starts[1:])][:len(ids)]})
+    return pd.DataFrame({"id": owners[known], "place": places[known]})
 
 
 def surroundings(groups: int):
@@ -136,15 +143,16 @@ def surroundings(groups: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts: list[tuple[np.ndarray, ...]] = []
-            for id_, text, lists in zip(*[column.to_pylist() for column in batch.columns]):
-                data = encoded(text)
-                places = np.unique(np.frombuffer(b"".join(lists), np.int32))
+            for row, id_ in enumerate(batch.column(0).to_pylist()):
+                data = encoded(batch.column(1)[row].as_py())
+                places = np.unique(batch.column(2)[row].values.to_numpy()) - mark(data)
+                places = places[(places >= 0) & (places < len(data))]
                 # 0xFF is in no UTF-8 text: strings that reach past an end match nothing.
                 padded = np.frombuffer(b"\xff" * before + data + b"\xff" * LENGTH, np.uint8)
                 around = np.lib.stride_tricks.sliding_window_view(padded, width)[places]
                 grams = np.ascontiguousarray(around[:, before:before + 16]).view(np.uint64)
                 number = (join(grams[:, 0], grams[:, 1]) >> np.uint64(8)) % np.uint64(groups)
-                parts.append((number.astype(np.int64), around, np.full(len(places), id_), places))
+                parts.append((number.astype(np.int64), around, np.full(len(places), id_), places + mark(data)))
             if parts:
                 number, around, ids, places = [np.concatenate(column) for column in zip(*parts)]
                 rows = [(n, around[own].tobytes(), ids[own].tobytes(), places[own].tobytes())
@@ -156,9 +164,14 @@ def surroundings(groups: int):
     return work
 
 
+def ranked(values: np.ndarray) -> np.ndarray:
+    """The rank of each value among the different ones, found by sorting."""
+    return np.unique(values, return_inverse=True)[1].reshape(values.shape).astype(np.uint64)
+
+
 def refine(buckets: np.ndarray, offset: int) -> np.ndarray:
     """Buckets of longer strings: places share one if they, and those ``offset`` later, did before."""
-    return join(buckets[:, :-offset], buckets[:, offset:])
+    return ranked((buckets[:, :-offset] << np.uint64(32)) | buckets[:, offset:])
 
 
 def repeated_places(group: pd.DataFrame) -> pd.DataFrame:
@@ -166,7 +179,7 @@ def repeated_places(group: pd.DataFrame) -> pd.DataFrame:
     width = REACH - 1 + LENGTH
     around = np.frombuffer(b"".join(group["around"]), np.uint8).reshape(-1, width)
     owners = np.frombuffer(b"".join(group["owners"]), np.int64)
-    places = np.frombuffer(b"".join(group["places"]), np.int32)
+    places = np.frombuffer(b"".join(group["places"]), np.int64)
     # Copies have equal surroundings: these are looked at once, with their first document.
     _, one, member = np.unique(around.view(f"S{width}")[:, 0], return_index=True, return_inverse=True)
     around = around[one]
@@ -175,10 +188,10 @@ def repeated_places(group: pd.DataFrame) -> pd.DataFrame:
     outside = np.cumsum(around == 0xFF, axis=1, dtype=np.int32)
     outside = np.pad(outside, ((0, 0), (1, 0)))
     whole = outside[:, LENGTH:] == outside[:, :-LENGTH]
-    buckets = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(around, 8, axis=1)).view(np.uint64)[:, :, 0]
+    grams = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(around, 8, axis=1)).view(np.uint64)[:, :, 0]
+    buckets = ranked(grams)
     for offset in (8, 16, 18):  # from strings of 8 bytes to those of 16, 32 and 50
         buckets = refine(buckets, offset)
-    buckets = np.unique(buckets, return_inverse=True)[1].reshape(whole.shape)
     first = np.full(int(buckets.max(initial=0)) + 1, np.iinfo(np.int64).max)
     np.minimum.at(first, buckets[whole], np.broadcast_to(earliest[:, None], whole.shape)[whole])
     first = np.where(whole, first[buckets], np.iinfo(np.int64).max)
@@ -196,7 +209,9 @@ def repeated_places(group: pd.DataFrame) -> pd.DataFrame:
 def cut_bytes(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
     """Size, removed bytes and runs, and what is left of a text."""
     data = encoded(text)
-    if not starts:
+    ranges = np.array([starts or [], ends or []], np.int64) - mark(data)
+    starts, ends = ranges[:, (ranges[0] >= 0) & (ranges[0] < len(data))]
+    if not len(starts):
         return len(data), 0, 0, hashlib.sha256(data).hexdigest(), data
     removed = np.zeros(len(data) + 1, np.int64)
     np.add.at(removed, starts, 1)
@@ -214,8 +229,8 @@ def without_repeated_strings(docs: DataFrame, text: str = "text", key: str = "do
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
     ``kept_sha256`` and ``kept`` (the remaining bytes; a cut can fall inside a
     character). Strings are judged on the input. Null texts and texts of fewer
-    than 50 bytes lose nothing, nor do rows with a null key; rows with the same
-    key are one document.
+    than 50 bytes lose nothing, nor do rows with a null key. Rows with the same
+    key are one document, also where their texts differ: they take nothing from each other.
     """
     rows = docs.where(F.col(f"`{key}`").isNotNull()).select(
         F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
@@ -224,12 +239,12 @@ def without_repeated_strings(docs: DataFrame, text: str = "text", key: str = "do
                              "group long, hashes binary, owners binary, places binary, shared binary")
     salt = F.when(F.col("group") < 0, F.monotonically_increasing_id()).otherwise(0)
     shared = saved(blocks.withColumn("salt", salt).groupBy("group", "salt").applyInPandas(
-        lambda group: shared_anchors(group), "id long, places binary"), "anchors")
-    total = shared.agg(F.sum(F.octet_length("places"))).first()[0] or 0
-    lists = shared.groupBy("id").agg(F.collect_list("places").alias("places"))
+        lambda group: shared_anchors(group), "id long, place long"), "anchors")
+    total = shared.count()
+    lists = shared.groupBy("id").agg(F.collect_list("place").alias("places"))
     around = rows.join(lists, "id").select("id", "text", "places").mapInArrow(
-        surroundings(1 + total // (4 * PLACES_PER_GROUP)), "group long, around binary, owners binary, places binary")
-    spans = saved(around.groupBy("group").applyInPandas(repeated_places, "id long, start int, end int"), "spans")
+        surroundings(1 + total // PLACES_PER_GROUP), "group long, around binary, owners binary, places binary")
+    spans = saved(around.groupBy("group").applyInPandas(repeated_places, "id long, start long, end long"), "spans")
     spans = spans.groupBy(F.col("id").alias("__id")).agg(F.collect_list("start").alias("__starts"),
                                                          F.collect_list("end").alias("__ends"))
     clean = text_function(lambda: cut_bytes, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, "

@@ -210,6 +210,14 @@ def test_repeated_strings_equal_brute_force(docs, monkeypatch, size):
         assert bytes(found[i].kept) == bytes(b for b, g in zip(text, gone) if not g), i
 
 
+def test_repeated_strings_of_rows_that_share_an_id(spark):
+    one, two, own = invented(1, 30), invented(2, 30), invented(3, 4)
+    rows = [(1, one), (2, f"{own} {one}"), (2, two), (2, two), (2, None), (3, two), (None, two)]
+    found = repeats.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id or 0, bytes(row.kept).decode()) for row in found) == sorted(
+        [(1, one), (2, own + " "), (2, two), (2, two), (2, ""), (3, ""), (0, two)])
+
+
 def test_url_rules(spark):
     rows = [("http://A.example.net/en/1", "example.net/en/", "allow"), ("http://example.net/fr", "net/", "block"),
             ("http://x.org/fr/?a", "org/fr/", "allow"), ("http://casino-x.org/a", None, "block"),
