@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import audit, customers
+from ..plans import audit, customers, listening
 from .common import listens, load, page_views
 
 
@@ -92,3 +92,69 @@ SELECT CAST(make_timestamp(d * 86400000000) AS DATE) AS day, count(*) FILTER (ar
        CAST(sum(CAST(duration AS DECIMAL(38,12))) AS DOUBLE) / 3600 AS hours_final, max(arrival_ts) AS complete_ts
 FROM first GROUP BY d
 """
+
+
+def churn_scores_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each active user's chance, month by month, to cancel in the next one."""
+    return customers.churn_scores(page_views(spark, base))
+
+
+CHURN_SCORES_SQL = """
+WITH active AS (
+  SELECT userId, date_trunc('month', epoch_ms(ts)) AS month, coalesce(bool_or(page = 'Downgrade'), false) AS downgrades,
+         coalesce(bool_or(level = 'paid'), false) AS pays, coalesce(bool_or(auth = 'Cancelled'), false) AS cancels
+  FROM page_view_events WHERE ts IS NOT NULL AND userId IS NOT NULL GROUP BY 1, 2),
+users AS (SELECT a.*, CAST(coalesce(b.cancels, false) AS INT) AS churned
+          FROM active a LEFT JOIN active b ON a.userId = b.userId AND b.month = a.month + INTERVAL 1 MONTH)
+SELECT userId, CAST(month AS DATE) AS month, CASE WHEN month < (SELECT max(month) FROM users) THEN churned END AS churned,
+  (SELECT (coalesce(sum(p.churned) FILTER (p.downgrades = k.downgrades AND p.pays = k.pays AND p.cancels = k.cancels), 0)
+           + 20 * avg(p.churned)) / (20 + count(*) FILTER (
+             p.downgrades = k.downgrades AND p.pays = k.pays AND p.cancels = k.cancels))
+   FROM users p WHERE p.month < k.month) AS score
+FROM users k WHERE month > (SELECT min(month) FROM users)
+"""
+
+
+def peak_concurrent_listeners_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: the most users listening at one moment, when that was, and the mean over the day."""
+    return listening.concurrent_listeners(listens(spark, base))
+
+
+PEAK_CONCURRENT_LISTENERS_SQL = """
+WITH heard AS (
+  SELECT userId, ts * 1000 AS s, ts * 1000 + CAST(round(duration * 1000000) AS BIGINT) AS e FROM listen_events
+  WHERE ts IS NOT NULL AND duration IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession
+                             ORDER BY ts, userId, artist NULLS FIRST, song NULLS FIRST, duration) = 1),
+parts AS (SELECT userId, d, greatest(s, d * 86400000000) AS s, least(e, (d + 1) * 86400000000) AS e
+          FROM (SELECT *, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS d FROM heard WHERE e > s)),
+alone AS (SELECT d, e, greatest(s, max(e) OVER (PARTITION BY userId, d ORDER BY s, e
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS s FROM parts),
+changes AS (SELECT d, s AS t, 1 AS change FROM alone WHERE e > s UNION ALL SELECT d, e, -1 FROM alone WHERE e > s),
+counted AS (SELECT d, t, sum(sum(change)) OVER (PARTITION BY d ORDER BY t) AS n FROM changes GROUP BY d, t),
+means AS (SELECT d, CAST(sum(e - s) AS DOUBLE) / 86400000000 AS mean FROM alone WHERE e > s GROUP BY d)
+SELECT CAST(make_timestamp(d * 86400000000) AS DATE) AS day, CAST(n AS BIGINT) AS peak_listeners, t // 1000 AS peak_ts,
+       mean AS avg_listeners
+FROM counted JOIN means USING (d) QUALIFY row_number() OVER (PARTITION BY d ORDER BY n DESC, t) = 1
+"""
+
+
+def recommend_artists_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ten artists for each user that the user hasn't heard, from what listeners of the user's artists also hear."""
+    return listening.recommended_artists(listens(spark, base))
+
+
+RECOMMEND_ARTISTS_SQL = """
+WITH heard AS (SELECT DISTINCT userId, artist FROM listen_events WHERE userId IS NOT NULL AND artist IS NOT NULL),
+fans AS (SELECT artist, count(*) AS fans FROM heard GROUP BY 1),
+common AS (SELECT a.artist, b.artist AS other, count(*) AS common FROM heard a JOIN heard b USING (userId)
+           WHERE a.artist <> b.artist GROUP BY 1, 2 HAVING count(*) >= 3),
+near AS (SELECT c.artist, c.other, o.fans FROM common c JOIN fans f USING (artist) JOIN fans o ON o.artist = c.other
+         QUALIFY row_number() OVER (PARTITION BY c.artist ORDER BY common / (f.fans + o.fans - common) DESC, c.other) <= 10),
+scores AS (SELECT userId, other AS artist, any_value(fans) AS fans, count(*) AS score FROM heard JOIN near USING (artist)
+           GROUP BY 1, 2)
+SELECT userId, CAST(row_number() OVER (PARTITION BY userId ORDER BY score DESC, fans DESC, artist) AS INT) AS rank, artist,
+       score
+FROM scores ANTI JOIN heard USING (userId, artist)
+QUALIFY rank <= 10
+"""

@@ -44,6 +44,39 @@ def retention(listens: DataFrame) -> DataFrame:
         (F.col("active_users") / F.col("cohort_size")).alias("retention"))
 
 
+def churn_scores(page_views: DataFrame, weight: float = 20.0) -> DataFrame:
+    """Each active user's chance, month by month, to cancel in the next one.
+
+    Users are alike who did the same of these in a month: look at the downgrade page,
+    use a paid plan, cancel. The score is the share of alike users that cancelled in the
+    month after, over all earlier months whose outcome is known by then, drawn towards the
+    share of all users as if ``weight`` more had that share. ``churned`` is what came true, null in
+    the last month; the first month only serves to learn from.
+    """
+    day, traits = utc_day("ts"), ["downgrades", "pays", "cancels"]
+    did = lambda condition: F.coalesce(F.max(condition.cast("int")), F.lit(0))
+    active = identified_events(with_time(page_views)).groupBy(
+        "userId", (F.year(day) * 12 + F.month(day) - 1).alias("month")).agg(
+            did(F.col("page") == "Downgrade").alias("downgrades"), did(F.col("level") == "paid").alias("pays"),
+            did(F.col("auth") == "Cancelled").alias("cancels"))
+    following = Window.partitionBy("userId").orderBy("month")
+    next_month, next_cancels = F.lead("month").over(following), F.lead("cancels").over(following)
+    users = active.withColumn("churned", F.when(next_month == F.col("month") + 1, next_cancels).otherwise(0))
+    # At most eight rows a month: small enough for one task and for a broadcast.
+    groups = users.groupBy("month", *traits).agg(F.count("*").alias("n"), F.sum("churned").alias("lost"))
+    past = lambda column, *keys: F.coalesce(F.sum(column).over(
+        Window.partitionBy(*keys).orderBy("month").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    everyone = past("lost", F.lit(0)) / past("n", F.lit(0))
+    whole = Window.partitionBy(F.lit(0))
+    learned = groups.select(
+        "month", *traits, ((past("lost", *traits) + weight * everyone) / (past("n", *traits) + weight)).alias("score"),
+        (F.col("month") == F.max("month").over(whole)).alias("is_last"),
+        (F.col("month") == F.min("month").over(whole)).alias("is_first")).filter(~F.col("is_first"))
+    scored = users.join(F.broadcast(learned), ["month", *traits])
+    return scored.select("userId", F.make_date((F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias(
+        "month"), F.when(~F.col("is_last"), F.col("churned")).alias("churned"), "score")
+
+
 def restated_days(arrivals: DataFrame) -> DataFrame:
     """Per UTC day: listens and hours of music known when the day ended, and in the end.
 
