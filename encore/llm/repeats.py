@@ -133,7 +133,9 @@ def shared_anchors(group: pd.DataFrame) -> pd.DataFrame:
         several = owners[order[starts]] != owners[order[starts + sizes - 1]]
         known = known.copy()
         known[order[np.repeat(several, sizes)]] = True
-    return pd.DataFrame({"id": owners[known], "place": places[known]})
+    order = np.flatnonzero(known)
+    order = order[np.lexsort((places[order], owners[order]))]  # neighbours that are alike take less disk
+    return pd.DataFrame({"id": owners[order], "place": places[order]})
 
 
 def surroundings(groups: int):
@@ -203,7 +205,7 @@ def repeated_places(group: pd.DataFrame) -> pd.DataFrame:
         _, end = np.nonzero(~repeated[:, 1:] & repeated[:, :-1])
         shift = places[own][row] - (REACH - 1)
         found.append(pd.DataFrame({"id": owners[own][row], "start": shift + start, "end": shift + end - 1 + LENGTH}))
-    return pd.concat(found)
+    return pd.concat(found).sort_values(["id", "start"])
 
 
 def cut_bytes(text: str | None, starts: list[int] | None, ends: list[int] | None) -> tuple:
