@@ -50,3 +50,14 @@ def test_stream_first_seen_equals_user_dim(spark, data_dir, tmp_path):
     src = _as_files(le, str(tmp_path / "le"), 3)
     got = P.stream_user_first_seen(spark, src, str(tmp_path / "users"))
     assert _rows(got) == _rows(star.user_dim(le))
+
+
+def test_files_per_batch_sets_the_batches(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "odd")
+    pv = spark.read.parquet(os.path.join(base, "page_view_events.parquet")).select(*PAGE_VIEW_EVENTS.fieldNames())
+    src = str(tmp_path / "pv")
+    pv.repartition(6).write.parquet(src)
+    batches = []
+    got = P.stream_bridge(spark, src, str(tmp_path / "bridge"), on_written=batches.append, files_per_batch=3)
+    assert batches == [0, 1]
+    assert _rows(got) == _rows(star.event_session_bridge(pv))
