@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from encore.model import LISTEN_EVENTS, PAGE_VIEW_EVENTS
 from encore.plans import star
+from encore.sources.warehouse import Warehouse
 from encore.streaming import pipeline as P
+from encore.streaming.listen_fact import listen_history
+from encore.streaming.loaders import event_fact_load
 
 
 def _as_files(df, folder, parts):
@@ -52,12 +55,30 @@ def test_stream_first_seen_equals_user_dim(spark, data_dir, tmp_path):
     assert _rows(got) == _rows(star.user_dim(le))
 
 
-def test_files_per_batch_sets_the_batches(spark, data_dir, tmp_path):
-    base = os.path.join(data_dir, "odd")
-    pv = spark.read.parquet(os.path.join(base, "page_view_events.parquet")).select(*PAGE_VIEW_EVENTS.fieldNames())
+def test_files_per_batch_sets_the_batches(spark, tmp_path):
+    columns = {"ts": "id * 1000", "sessionId": "id % 7", "itemInSession": "id", "userId": "id % 3"}
+    pv = spark.range(60).selectExpr(*[f"CAST({columns.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                                      for f in PAGE_VIEW_EVENTS.fields])
     src = str(tmp_path / "pv")
     pv.repartition(6).write.parquet(src)
     batches = []
     got = P.stream_bridge(spark, src, str(tmp_path / "bridge"), on_written=batches.append, files_per_batch=3)
     assert batches == [0, 1]
     assert _rows(got) == _rows(star.event_session_bridge(pv))
+
+
+def test_first_load_of_listens_is_read_without_a_shuffle(spark, tmp_path):
+    columns = {"ts": "id * 1000", "sessionId": "id % 7", "itemInSession": "id", "userId": "id % 3", "duration": "id",
+               "artist": "id % 5", "lat": "id % 2", "lon": "id % 4"}
+    le = spark.range(60).selectExpr(*[f"CAST({columns.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                                      for f in LISTEN_EVENTS.fields])
+    once, twice = (Warehouse(spark, str(tmp_path / name)) for name in ("once", "twice"))
+    event_fact_load(once, "listens")(le, 0)
+    for number in range(2):
+        event_fact_load(twice, "listens")(le.filter(f"itemInSession % 2 = {number}"), number)
+    stored = listen_history(once)
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert _rows(stored) == _rows(listen_history(twice))
+    facts = star.event_fact(le)
+    for tables in (once, twice):
+        assert _rows(tables.current("EventFact").select(*facts.columns)) == _rows(facts)
