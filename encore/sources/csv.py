@@ -18,6 +18,8 @@ _NULL_MARK = "\u0000null\u0000"
 WRITE_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8",
+    # Since values may span lines, a file is read by one task; so no file may grow with the table.
+    "maxRecordsPerFile": "250000",
 }
 READ_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "mode": "PERMISSIVE",

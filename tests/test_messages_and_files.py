@@ -94,6 +94,13 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     assert first_lines and all(line.startswith("a,b,c,zip,d") for line in first_lines)
 
 
+def test_large_csv_extracts_are_split_into_files(spark, tmp_path):
+    folder = str(tmp_path / "csv")
+    write_csv(spark.range(0, 600_000, 1, 1), folder)
+    assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 3
+    assert read_csv(spark, folder, spark.range(1).schema).distinct().count() == 600_000
+
+
 def test_listen_csv_extract_round_trip(spark, data_dir, tmp_path):
     from encore.jobs.io_jobs import csv_round_trip
     le = spark.read.parquet(os.path.join(data_dir, "odd", "listen_events.parquet"))
