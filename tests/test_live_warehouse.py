@@ -42,6 +42,22 @@ def test_late_rows_stay_and_repeats_go(spark, tmp_path):
     assert sorted(r.itemInSession for r in tables.read("PageViews").collect()) == [1, 2, 5, 6]
 
 
+def test_repeats_are_found_across_the_files_of_a_week(spark, tmp_path):
+    day = 86_400_000
+    values = {"ts": f"id * {day}", "sessionId": "1", "itemInSession": "id", "artist": "IF(id % 2 = 0, 'a', NULL)",
+              "song": "IF(id % 2 = 0, NULL, 'a')"}
+    views = spark.range(14).selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                                         for f in PAGE_VIEW_EVENTS.fields])
+    # The same text in another column is another row.
+    moved = views.withColumns({"artist": views.song, "song": views.artist})
+    tables = Warehouse(spark, str(tmp_path), [L.DISTINCT_VIEWS])
+    load = L.distinct_load(tables, "views")
+    load(views, 0)
+    assert len({path.split("cell=")[1].split("/")[0] for path in tables.read("PageViews").inputFiles()}) == 2
+    load(views.union(moved).union(moved), 1)
+    assert rows(tables.read("PageViews")) == rows(views.union(moved))
+
+
 def test_backfill_then_stream_equals_one_build(spark, data_dir, tmp_path):
     events = listens(spark, os.path.join(data_dir, "odd"))
     early, late = events.where("ts < 1622505600000"), events.where("ts >= 1622505600000 OR ts IS NULL")
