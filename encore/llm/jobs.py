@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from . import (chunks, decontaminate, jaccard, licenses, personal_data, pieces, quality, ranking, repeats, secret_scan,
                toxicity, urls)
-from .texts import saved
+from .texts import PLAIN_READS, saved
 
 #: The SentencePiece model, in the folder that the environment variable TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.options(**PLAIN_READS).parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 def quality_rules_job(spark: SparkSession, base: str) -> DataFrame:

@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 
 from encore.llm import (chunks, decontaminate, jaccard, licenses, pieces, quality, repeats, secret_scan, toxicity,
                         urls)
+from encore.llm.texts import saved
 from encore.llm.trie import classes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
@@ -317,3 +318,12 @@ def test_empty_tables(spark, docs):
                chunks.without_repeated_chunks(none), repeats.without_repeated_strings(none),
                licenses.find_licenses(none), jaccard.similar_groups(none)]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_saved_texts_are_read_in_small_parts(spark):
+    import pyarrow.parquet as pq
+    line = "concat(sha2(CAST(id AS STRING), 512), sha2(CAST(-id AS STRING), 512))"
+    texts = saved(spark.range(0, 300_000, numPartitions=1).selectExpr("id", f"{line} AS text"), "test")
+    parts = [pq.ParquetFile(path.removeprefix("file://")).num_row_groups for path in texts.inputFiles()]
+    assert sum(parts) > 1
+    assert texts.count() == 300_000
