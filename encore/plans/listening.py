@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.time import MS_PER_DAY, floor_div, utc_day
 from ..operators.filters import identified_events, timed_listens, with_time
 from ..operators.first_row import first_by
+from ..session import cut_lineage
 
 #: Microseconds of a slot in which listeners are counted on their own; slots divide the day.
 SLOT = 600 * 1_000_000
@@ -44,34 +45,48 @@ def concurrent_listeners(listens: DataFrame) -> DataFrame:
                        (F.col("played") / (MS_PER_DAY * 1000.0)).alias("avg_listeners"))
 
 
-def similar_artists(heard: DataFrame, least_common: int = 3, best: int = 10) -> DataFrame:
-    """For each artist the ``best`` most similar ones: ``artist``, ``other`` and ``fans`` of the other.
+def numbered_artists(heard: DataFrame, least_fans: int) -> DataFrame:
+    """Artists with at least ``least_fans`` listeners: ``artist``, ``fans`` and a ``number`` that grows with the name.
 
-    ``heard`` has one row per ``userId`` and ``artist``. Similarity is the share of common
-    listeners among those of either; artists with fewer than ``least_common`` have none.
-    Artists with too few listeners are left out before artists of one user are paired.
+    The rows are stored, since each further use must see the same numbers.
     """
-    fans = heard.groupBy("artist").agg(F.count("*").alias("fans")).filter(F.col("fans") >= least_common)
-    likes = heard.join(fans, "artist")
-    one = likes.select("userId", "artist", F.col("fans").alias("own"))
-    two = likes.select("userId", F.col("artist").alias("other"), "fans")
-    common = one.join(two, "userId").filter(F.col("artist") < F.col("other")).groupBy("artist", "other").agg(
-        F.count("*").alias("common"), F.first("own").alias("own"), F.first("fans").alias("fans")).filter(
-            F.col("common") >= least_common)
-    likeness = F.col("common") / (F.col("own") + F.col("fans") - F.col("common"))
+    fans = heard.groupBy("artist").agg(F.count("*").alias("fans")).filter(F.col("fans") >= least_fans)
+    return cut_lineage(fans.orderBy("artist").withColumn("number", F.monotonically_increasing_id()))
+
+
+def similar_artists(likes: DataFrame, fans: DataFrame, least_common: int = 3, best: int = 10) -> DataFrame:
+    """For each artist the ``best`` most similar ones: the numbers ``artist`` and ``other``.
+
+    ``likes`` has one row per ``userId`` and ``artist`` (a number), ``fans`` the listeners
+    of each ``number``. Similarity is the share of common listeners among those of either;
+    artists with fewer than ``least_common`` have none. There are far more pairs of artists
+    within users than of anything else, so a pair is counted by two numbers alone.
+    """
+    # Few bytes of likes make very many pairs, so the users are dealt to all cores whatever their size.
+    dealt = likes.repartition(4 * likes.sparkSession.sparkContext.defaultParallelism, "userId")
+    pairs = dealt.join(dealt.select("userId", F.col("artist").alias("other")), "userId")
+    common = pairs.filter(F.col("artist") < F.col("other")).groupBy("artist", "other").agg(
+        F.count("*").alias("common")).filter(F.col("common") >= least_common)
+    for name, count in (("artist", "own"), ("other", "others")):
+        common = common.join(fans.select(F.col("number").alias(name), F.col("fans").alias(count)), name)
+    likeness = F.col("common") / (F.col("own") + F.col("others") - F.col("common"))
     both = common.select(F.explode(F.array(
-        F.struct("artist", "other", "fans", likeness.alias("likeness")),
-        F.struct(F.col("other").alias("artist"), F.col("artist").alias("other"), F.col("own").alias("fans"),
-                 likeness.alias("likeness")))).alias("pair")).select("pair.*")
+        F.struct("artist", "other", likeness.alias("likeness")),
+        F.struct(F.col("other").alias("artist"), F.col("artist").alias("other"), likeness.alias("likeness")))).alias(
+            "pair")).select("pair.*")
     place = F.row_number().over(Window.partitionBy("artist").orderBy(F.desc("likeness"), "other"))
-    return both.withColumn("place", place).filter(F.col("place") <= best).select("artist", "other", "fans")
+    return both.withColumn("place", place).filter(F.col("place") <= best).select("artist", "other")
 
 
-def recommended_artists(listens: DataFrame, best: int = 10) -> DataFrame:
+def recommended_artists(listens: DataFrame, best: int = 10, least_common: int = 3) -> DataFrame:
     """For each user the ``best`` artists that most of the user's artists suggest and the user hasn't heard."""
     heard = identified_events(listens).filter(F.col("artist").isNotNull()).select("userId", "artist").distinct()
-    suggested = heard.join(similar_artists(heard), "artist").groupBy("userId", F.col("other").alias("artist")).agg(
-        F.count("*").alias("score"), F.first("fans").alias("fans"))
-    new = suggested.join(heard, ["userId", "artist"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("userId").orderBy(F.desc("score"), F.desc("fans"), "artist"))
+    # Artists with too few listeners are similar to none, so they neither suggest nor are suggested.
+    artists = numbered_artists(heard, least_common)
+    likes = cut_lineage(heard.join(artists, "artist").select("userId", F.col("number").alias("artist")))
+    suggested = likes.join(similar_artists(likes, artists, least_common), "artist").groupBy(
+        "userId", F.col("other").alias("artist")).agg(F.count("*").alias("score"))
+    new = suggested.join(likes, ["userId", "artist"], "left_anti").withColumnRenamed("artist", "number").join(
+        artists, "number")
+    rank = F.row_number().over(Window.partitionBy("userId").orderBy(F.desc("score"), F.desc("fans"), "number"))
     return new.withColumn("rank", rank).filter(F.col("rank") <= best).select("userId", "rank", "artist", "score")

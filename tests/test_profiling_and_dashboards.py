@@ -10,6 +10,7 @@ from encore.jobs import dashboard_jobs, profile_jobs
 from encore.operators.ranking import global_row_number
 from encore.plans import dashboards as D
 from encore.plans import star
+from encore.plans.listening import numbered_artists, similar_artists
 
 
 def test_global_row_number_is_dense_and_ordered(spark):
@@ -63,3 +64,17 @@ def test_sample_is_seeded_and_sized(spark, data_dir):
     everything = profile_jobs.sample_events_job(spark, base, n=10 ** 9, seed=5)
     listens = spark.read.parquet(os.path.join(base, "listen_events.parquet"))
     assert everything.count() == listens.count()
+
+
+def test_artists_are_compared_by_numbers_in_the_order_of_their_names(spark):
+    # Made-up listeners: four of "b", "é" and "Z", two of "a".
+    heard = spark.createDataFrame([(user, artist) for artist, users in {"b": 4, "é": 4, "Z": 4, "a": 2}.items()
+                                   for user in range(users)], "userId long, artist string")
+    artists = numbered_artists(heard, least_fans=3)
+    assert [(r.artist, r.fans) for r in artists.orderBy("number").collect()] == [("Z", 4), ("b", 4), ("é", 4)]
+    likes = heard.join(artists, "artist").selectExpr("userId", "number AS artist")
+    similar = similar_artists(likes, artists, best=1)
+    # No names in the many pairs; all are equally similar, so the smaller name is first.
+    assert dict(similar.dtypes) == {"artist": "bigint", "other": "bigint"}
+    names = {r.number: r.artist for r in artists.collect()}
+    assert {names[r.artist]: names[r.other] for r in similar.collect()} == {"Z": "b", "b": "Z", "é": "Z"}
