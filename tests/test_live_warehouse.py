@@ -19,6 +19,7 @@ from encore.sources.archive import archive_topics, archived_rows, write_topic_ar
 from encore.sources.warehouse import Warehouse
 from encore.streaming import loaders as L
 from encore.streaming import pipeline as P
+from encore.streaming.listen_fact import changed_places, kept
 
 
 def rows(df):
@@ -160,6 +161,22 @@ def test_fact_rows_are_written_only_where_they_change(spark, tmp_path):
     assert rows(fact) == rows(star.event_fact(spark.createDataFrame(every, LISTEN_EVENTS)).select(*fact.columns))
 
 
+def test_new_listens_are_compared_with_those_of_the_weeks_around(spark, tmp_path):
+    values = {"userId": "1", "sessionId": "id", "itemInSession": "0", "ts": "id * 86400000", "duration": "200",
+              "artist": "id % 3"}
+    days = spark.range(201).selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                                         for f in LISTEN_EVENTS.fields])
+    tables = Warehouse(spark, str(tmp_path))
+    load = L.event_fact_load(tables, "listens")
+    load(days.filter("sessionId < 200"), 0)
+    last = days.filter("sessionId = 200")
+    with kept() as keep:
+        assert 2 < changed_places(tables, tables.state(), last, keep).count() <= 50
+    load(last, 1)
+    fact = tables.current("EventFact")
+    assert rows(fact) == rows(star.event_fact(days).select(*fact.columns))
+
+
 def test_compaction_with_failures_and_loads_in_between(spark, tmp_path):
     tables = Warehouse(spark, str(tmp_path))
     load = L.dimension_load(tables, {"SongDim": star.song_dim}, "songs")
