@@ -19,7 +19,7 @@ from encore.sources.archive import archive_topics, archived_rows, write_topic_ar
 from encore.sources.warehouse import Warehouse
 from encore.streaming import loaders as L
 from encore.streaming import pipeline as P
-from encore.streaming.listen_fact import changed_places, kept
+from encore.streaming.listen_fact import changed_facts, changed_places, kept
 
 
 def rows(df):
@@ -177,6 +177,28 @@ def test_new_listens_are_compared_with_those_of_the_weeks_around(spark, tmp_path
     assert rows(fact) == rows(star.event_fact(days).select(*fact.columns))
 
 
+def test_changed_fact_rows_take_one_shuffle_of_the_listens(spark, tmp_path):
+    tables = Warehouse(spark, str(tmp_path))
+    load = L.event_fact_load(tables, "listens")
+    hour = 3_600_000
+    batches = [[listen(1, hour * at, at) for at in range(0, 200, 2)],
+               [listen(1, hour * 51, 51), listen(1, hour * 53, 53), listen(1, hour * 150, 150)],  # the last is a repeat
+               [listen(1, hour * 49, 100)]]  # an earlier copy: the listen moves from 100 to 49
+    every = []
+    for number, rows_ in enumerate(batches):
+        batch = spark.createDataFrame(rows_, LISTEN_EVENTS)
+        if number:
+            with kept() as keep:
+                # Down to the first stored rows, a plan names the steps that the listens themselves take.
+                plan = changed_facts(changed_places(tables, tables.state(), batch, keep))
+                plan = plan._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+                assert plan.count("Aggregate") == 0 and plan.count("Generate") == 0
+        load(batch, number)
+        every += rows_
+        fact = tables.current("EventFact")
+        assert rows(fact) == rows(star.event_fact(spark.createDataFrame(every, LISTEN_EVENTS)).select(*fact.columns))
+
+
 def test_compaction_with_failures_and_loads_in_between(spark, tmp_path):
     tables = Warehouse(spark, str(tmp_path))
     load = L.dimension_load(tables, {"SongDim": star.song_dim}, "songs")

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from encore.model import LISTEN_EVENTS
-from encore.operators.neighbours import with_neighbours
+from encore.operators.neighbours import with_nearest, with_neighbours
 from encore.plans import star
 
 T0 = 1609459200000  # 2021-01-01 UTC
@@ -74,6 +74,17 @@ def test_split_buckets_equal_one_window(spark):
     assert got == want
 
 
+def test_nearest_values_pass_over_nulls_across_buckets(spark):
+    values = [None, "a", None, None, None, None, None, "b", None, None, "c", None]
+    df = spark.createDataFrame([(1, t, v) for t, v in enumerate(values)], "u long, t long, v string")
+    for size in (3, 100):
+        got = with_nearest(df, ["u"], ["t"], {("before", "after"): F.col("v"), ("last", "next"): F.col("t")}, size)
+        for row in got.collect():
+            assert row.before == next((v for v in reversed(values[:row.t]) if v), None)
+            assert row.after == next((v for v in values[row.t + 1:] if v), None)
+            assert (row["last"], row["next"]) == (row.t - 1 if row.t else None, row.t + 1 if row.t < 11 else None)
+
+
 def test_fact_is_the_same_when_every_user_is_split(spark, data_dir):
     import os
     base = os.path.join(data_dir, "odd")
